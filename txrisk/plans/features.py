@@ -382,3 +382,10 @@ SELECT user_id, merchant_id, amount, tx_count_user_1h, avg_amount_user_24h, merc
        is_high_amount, is_fraud
 FROM f ORDER BY transaction_id LIMIT 5
 """
+
+HOLDOUT_FEATURE_TABLE_SQL = FEATURE_TABLE_SQL.replace(
+    f"prof AS ({_PROFILE_SQL})",
+    "prof AS (SELECT merchant_id, CAST(count(*) AS BIGINT) AS tx_count_merchant, "
+    "avg(CAST(is_fraud AS DOUBLE)) AS merchant_fraud_rate, avg(amount) AS merchant_avg_amount "
+    f"FROM ({_PAYMENTS_WITH_TIME}) WHERE event_time < {HOLDOUT_CUTOFF} GROUP BY merchant_id)",
+)

@@ -54,3 +54,7 @@ def label_by_rules_table(spark: SparkSession, tables_dir: str, seed: int = 42) -
 def label_by_probability_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     records, _ = parse_ledger_lines(read_table(spark, tables_dir, "ledger_csv_lines"))
     return probability_label(records, seed).select("file_id", "line_no", "drawn_label")
+
+
+# Reference SQL (DuckDB dialect): the round trip returns payments unchanged.
+CSV_ROUNDTRIP_SQL = "SELECT * FROM payments"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import prepare, scaling
+from txrisk.plans.features import FEATURE_TABLE_SQL as _FEATURES_SQL
 from txrisk.plans.features import build_features
 from txrisk.schema import FEATURES
 from txrisk.sources.tables import read_table, scratch_path, write_parquet
@@ -110,3 +111,77 @@ def export_scaler_stats_table(spark: SparkSession, tables_dir: str, path: str |
     stats = scaling.fit_stats(filled_features(read_table(spark, tables_dir, "payments")))
     scaling.export_stats(stats, path)
     return scaling.read_exported_stats(spark, path)
+
+
+# ------------------------------------------------- reference SQL (DuckDB dialect)
+
+_INTEGER_FEATURES = {"tx_count_user_1h", "tx_count_merchant_1h"}
+_FLAG_FEATURES = {
+    "merchant_velocity_spike", "is_high_amount", "foreign_high_amount",
+    "high_amount_mobile", "repeat_user_fast", "merchant_risky_high_amount",
+}
+
+
+def _filled(f: str) -> str:
+    if f in _INTEGER_FEATURES or f in _FLAG_FEATURES:
+        return f"coalesce({f}, 0) AS {f}"
+    return f"CASE WHEN {f} IS NULL OR isnan({f}) THEN 0.0 ELSE {f} END AS {f}"
+
+
+FILL_FEATURES_SQL = (
+    f"WITH f AS ({_FEATURES_SQL}) SELECT transaction_id, "
+    + ", ".join(_filled(f) for f in FEATURES)
+    + " FROM f"
+)
+
+CLASS_BALANCE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS positives,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE is_fraud = 1) AS DOUBLE) / count(*) END AS fraud_ratio
+FROM payments
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH b AS (SELECT CAST(count(*) FILTER (WHERE is_fraud = 1) AS DOUBLE) / count(*) AS r FROM payments)
+SELECT transaction_id, is_fraud AS label, CASE WHEN is_fraud = 1 THEN 1.0 / b.r ELSE 1.0 END AS classWeight
+FROM payments CROSS JOIN b
+"""
+
+FRAUD_ROWS_SQL = "SELECT * FROM payments WHERE is_fraud = 1"
+
+PREVIEW_PAYMENTS_SQL = "SELECT * FROM payments ORDER BY transaction_id LIMIT 5"
+
+FIT_SCALER_SQL = (
+    f"WITH f AS ({FILL_FEATURES_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT CAST({i} AS INTEGER) AS position, '{f}' AS feature, avg(CAST({f} AS DOUBLE)) AS mean, "
+        f"stddev_samp(CAST({f} AS DOUBLE)) AS std FROM f"
+        for i, f in enumerate(FEATURES)
+    )
+)
+
+READ_SCALER_EXPORT_SQL = """
+WITH p AS (
+  SELECT export_id, doc, unnest(range(CAST(json_array_length(doc, '$.feature_order') AS BIGINT))) AS pos
+  FROM scaler_exports)
+SELECT export_id, CAST(pos AS INTEGER) AS position,
+       json_extract_string(doc, '$.feature_order[' || pos || ']') AS feature,
+       CAST(json_extract(doc, '$.mean[' || pos || ']') AS DOUBLE) AS mean,
+       CAST(json_extract(doc, '$.std[' || pos || ']') AS DOUBLE) AS std
+FROM p
+"""
+
+
+def _standardized(f: str, export_id: int) -> str:
+    stat = f"(SELECT {{c}} FROM ({READ_SCALER_EXPORT_SQL}) WHERE export_id = {export_id} AND feature = '{f}')"
+    mean, std = stat.format(c="mean"), stat.format(c="std")
+    return f"CASE WHEN {std} = 0 THEN 0.0 ELSE (CAST({f} AS DOUBLE) - {mean}) / {std} END AS {f}"
+
+
+def standardize_from_export_sql(export_id: int = 3) -> str:
+    """Filled features standardised with export `export_id`, zero std -> 0."""
+    cols = ", ".join(_standardized(f, export_id) for f in FEATURES)
+    return f"WITH f AS ({FILL_FEATURES_SQL}) SELECT transaction_id, {cols} FROM f"
+
+
+STANDARDIZE_FROM_EXPORT_SQL = standardize_from_export_sql(3)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import metrics, models, scaling
 from txrisk.plans.preparation import export_statistics, filled_features, materialize
+from txrisk.plans.preparation import standardize_from_export_sql as _z_sql
+from txrisk.schema import FEATURES as _FEATURES
 from txrisk.sources import requests
 from txrisk.sources.tables import read_table, scratch_path, write_parquet
 
@@ -190,3 +192,50 @@ def score_requests_strict_table(spark: SparkSession, tables_dir: str, version: i
     """The older scoring path: strict validation, zero-std features to 0."""
     return _score_requests_job(spark, tables_dir, True, version, output, rejects_path)
 
+
+
+# ------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+def predict_logistic_sql(version: int = 3) -> str:
+    margin = " + ".join(f"m.coefficients[{i + 1}] * z.{f}" for i, f in enumerate(_FEATURES))
+    return f"""
+WITH z AS ({_z_sql(version)}),
+m AS (SELECT * FROM logistic_models WHERE version = {version}),
+p AS (SELECT z.transaction_id, 1.0 / (1.0 + exp(-(m.intercept + {margin}))) AS fraud_probability, m.threshold
+      FROM z CROSS JOIN m)
+SELECT transaction_id, fraud_probability, CAST(CASE WHEN fraud_probability > threshold THEN 1 ELSE 0 END AS INTEGER) AS is_fraud
+FROM p
+"""
+
+
+PREDICT_LOGISTIC_SQL = predict_logistic_sql(3)
+
+_AUC_BY_AMOUNT = """
+WITH g AS (
+  SELECT amount AS s, count(*) FILTER (WHERE is_fraud = 1) AS p, count(*) FILTER (WHERE is_fraud <> 1) AS n
+  FROM payments WHERE amount IS NOT NULL AND is_fraud IS NOT NULL GROUP BY amount),
+c AS (
+  SELECT s, p, n,
+         sum(p) OVER (ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+         sum(n) OVER (ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+         sum(p) OVER () AS tot_p, sum(n) OVER () AS tot_n
+  FROM g),
+t AS (
+  SELECT p, n, tp, fp, tot_p, tot_n,
+         tp / (tp + fp) AS prec,
+         CASE WHEN tp - p + fp - n = 0 THEN tp / (tp + fp) ELSE (tp - p) / (tp - p + fp - n) END AS prev
+  FROM c)
+"""
+
+ROC_AUC_BY_AMOUNT_SQL = _AUC_BY_AMOUNT + """
+SELECT CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(n * (tp - p / 2.0)) / (sum(p) * sum(n)) END AS roc_auc,
+       CAST(coalesce(sum(p), 0) AS BIGINT) AS positives, CAST(coalesce(sum(n), 0) AS BIGINT) AS negatives
+FROM t
+"""
+
+PR_AUC_BY_AMOUNT_SQL = _AUC_BY_AMOUNT + """
+SELECT CASE WHEN sum(p) > 0 THEN sum(p * (prec + prev) / 2.0) / sum(p) END AS pr_auc,
+       CAST(coalesce(sum(p), 0) AS BIGINT) AS positives, CAST(coalesce(sum(n), 0) AS BIGINT) AS negatives
+FROM t
+"""

@@ -81,11 +81,13 @@ def parse_ledger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, rejects
 
 
+# NULL is written as the conventional `\N` marker so that it stays distinct
+# from empty text, which is written quoted ("").
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
