@@ -92,31 +92,35 @@ def pr_auc_binned_table(spark: SparkSession, tables_dir: str, version: int = 3)
     return metrics.binned_auc(spark, scores, "fraud_probability", "label", "pr_auc")
 
 
-def compare_model_versions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_model_versions_table(spark: SparkSession, tables_dir: str, scores_path: str | None = None) -> DataFrame:
     """Exact ROC and PR areas of every stored version of both model kinds on
-    the labelled payments. Features are built and written once; each version
-    only adds a projection, and all areas come from one grouped AUC job."""
+    the labelled payments.
+
+    Features are built and written once. Each (kind, version) is then scored
+    by its own narrow scan-and-project job appended to one scores table (so
+    each compiled model stays a small generated method), and a single grouped
+    AUC job computes all areas."""
     payments = read_table(spark, tables_dir, "payments")
     filled = materialize(
         spark, filled_features(payments).where(F.col("is_fraud").isNotNull()), "labelled-filled-features"
     )
+    scores_path = scores_path or scratch_path(spark, "version-scores")
     versions = sorted(
         int(r["version"]) for r in read_table(spark, tables_dir, "logistic_models").select("version").collect()
     )
-    # All versions are scored in one projection and unpivoted with explode,
-    # so the plan stays a single scan of the written feature table.
-    entries = []
+    mode = "overwrite"
     for v in versions:
         stats = export_statistics(spark, tables_dir, v)
-        z = scaling.standardize_columns(stats, zero_std="zero")
-        lr = models.logistic_probability(logistic_of(spark, tables_dir, v), z)
-        gbt = models.tree_probability(trees_of(spark, tables_dir, v), z)
-        for kind, score in (("logistic_regression", lr), ("gradient_boosted_trees", gbt)):
-            entries.append(F.struct(F.lit(kind).alias("kind"), F.lit(v).cast("long").alias("version"), score.alias("score")))
-    scored = filled.select(F.col("is_fraud").alias("label"), F.explode(F.array(*entries)).alias("e")).select(
-        "e.kind", "e.version", "label", "e.score"
-    )
-    return metrics.exact_auc(scored, "score", "label", group=("kind", "version"))
+        z = filled.select(F.col("is_fraud").alias("label"), *scaling.standardize_columns(stats, zero_std="zero"))
+        kinds = (
+            ("logistic_regression", models.logistic_probability(logistic_of(spark, tables_dir, v), models.feature_inputs())),
+            ("gradient_boosted_trees", models.tree_probability(trees_of(spark, tables_dir, v), models.feature_inputs())),
+        )
+        for kind, score in kinds:
+            out = z.select(F.lit(kind).alias("kind"), F.lit(v).cast("long").alias("version"), "label", score.alias("score"))
+            out.write.mode(mode).parquet(scores_path)
+            mode = "append"
+    return metrics.exact_auc(spark.read.parquet(scores_path), "score", "label", group=("kind", "version"))
 
 
 # ---------------------------------------------------------------- requests
