@@ -63,20 +63,15 @@ def test_request_stream_equals_batch_scoring(spark, tmp_path):
     _split_into_files(spark, spark.read.parquet(f"{tables}/feature_requests.parquet"), folder, 3)
     stats = export_statistics(spark, tables, 3)
     trees = scoring.trees_of(spark, tables, 3)
-    out, rej, ckpt = str(tmp_path / "scores"), str(tmp_path / "rejects"), str(tmp_path / "ckpt")
+    out, rej, ckpt, work = (str(tmp_path / n) for n in ("scores", "rejects", "ckpt", "work"))
 
     def start(stream, available_now):
-        q1, q2 = jobs.score_requests_stream(stream, stats, trees, out, rej, ckpt, available_now)
-        if not available_now:
-            q2.stop()
-            return q1
-        jobs.run(q2)
-        return q1
+        return jobs.score_requests_stream(spark, stream, stats, trees, out, rej, ckpt, work, available_now)
 
     _restarting(spark, start, folder, FEATURE_REQUESTS_SCHEMA)
-    got = spark_rows(spark.read.parquet(out))
+    got = spark_rows(jobs.read_batches(spark, out))
     want = spark_rows(scoring.score_requests_table(spark, tables, 3))
     assert_rows_match(got, want)
-    n_rejected = spark.read.parquet(rej).count()
+    n_rejected = jobs.read_batches(spark, rej).count()
     assert len(got) + n_rejected == spark.read.parquet(f"{tables}/feature_requests.parquet").count()
     assert os.path.isdir(ckpt)

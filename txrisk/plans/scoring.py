@@ -130,13 +130,27 @@ def parse_feature_records_table(spark: SparkSession, tables_dir: str) -> DataFra
     return requests.parse_records(read_table(spark, tables_dir, "feature_requests"))
 
 
+def stage_validated(spark: SparkSession, requests_df: DataFrame, strict: bool, path: str,
+                    keep=("request_id", "received_at")) -> DataFrame:
+    """Validate requests once and write the result, then read it back.
+
+    Splitting valid rows from rejects by filtering the lazy validation would
+    let the optimizer push the filter below the projections and re-parse each
+    body for every check; filtering the written table reads a stored flag."""
+    write_parquet(requests.validate(requests_df, strict=strict, keep=keep), path)
+    return spark.read.parquet(path)
+
+
 def _validated_job(spark: SparkSession, tables_dir: str, strict: bool, valid_path: str | None, rejects_path: str | None) -> DataFrame:
     name = "strict" if strict else "lenient"
     valid_path = valid_path or scratch_path(spark, f"{name}-valid")
     rejects_path = rejects_path or scratch_path(spark, f"{name}-rejects")
-    validated = requests.validate(read_table(spark, tables_dir, "feature_requests"), strict=strict)
-    write_parquet(validated.where(F.col("valid")), valid_path)
-    write_parquet(validated.where(~F.col("valid")), rejects_path)
+    staged = stage_validated(
+        spark, read_table(spark, tables_dir, "feature_requests"), strict, scratch_path(spark, f"{name}-validated"),
+        keep=("request_id",),
+    )
+    write_parquet(staged.where(F.col("valid")), valid_path)
+    write_parquet(staged.where(~F.col("valid")), rejects_path)
     return spark.read.parquet(valid_path).unionByName(spark.read.parquet(rejects_path))
 
 
@@ -150,19 +164,19 @@ def validate_strict_table(spark: SparkSession, tables_dir: str, valid_path: str
     return _validated_job(spark, tables_dir, True, valid_path, rejects_path)
 
 
-def score_request_frame(
-    requests_df: DataFrame,
+def score_validated(
+    validated: DataFrame,
     stats: dict[str, tuple[float, float]],
     trees: models.TreeEnsemble,
     strict: bool = False,
     threshold: float = 0.5,
 ) -> tuple[DataFrame, DataFrame]:
-    """(scores, rejects) for a DataFrame of requests (request_id, received_at, body).
+    """(scores, rejects) from validated requests (request_id, received_at,
+    valid, reason, features), best read from a written validation table.
 
     Lenient mode standardises with a 1e-8 floor for zero std (the deployed
     path); strict mode maps zero-std features to 0. Stateless per row, so it
-    serves batch and streaming inputs alike."""
-    validated = requests.validate(requests_df, strict=strict, keep=("request_id", "received_at"))
+    serves batch tables and stream micro-batches alike."""
     zero_std = "zero" if strict else "epsilon"
     valid = validated.where(F.col("valid"))
     z = valid.select("request_id", "received_at", *scaling.standardize_columns(stats, zero_std=zero_std))
@@ -180,7 +194,10 @@ def _score_requests_job(spark, tables_dir, strict, version, output, rejects_path
     rejects_path = rejects_path or scratch_path(spark, f"request-rejects-{name}")
     stats = export_statistics(spark, tables_dir, version)
     trees = trees_of(spark, tables_dir, version)
-    scores, rejects = score_request_frame(read_table(spark, tables_dir, "feature_requests"), stats, trees, strict)
+    staged = stage_validated(
+        spark, read_table(spark, tables_dir, "feature_requests"), strict, scratch_path(spark, f"{name}-validated")
+    )
+    scores, rejects = score_validated(staged, stats, trees, strict)
     write_parquet(rejects, rejects_path)
     write_parquet(scores, output)
     return spark.read.parquet(output)
