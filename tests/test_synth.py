@@ -1,0 +1,65 @@
+"""Synthetic tables: distributions within 5 standard errors, repeatability."""
+
+import math
+
+from pyspark.sql import functions as F
+
+from txrisk.functions.time import epoch_seconds_from_text
+from txrisk.operators.synth import skewed_transactions, uniform_transactions
+
+END = 1759276800  # 2025-10-01 00:00:00 UTC
+
+
+def _close(share, p, n):
+    return abs(share - p) <= 5 * math.sqrt(p * (1 - p) / n)
+
+
+def test_uniform_table_distributions(spark):
+    n = 200_000
+    df = uniform_transactions(spark, n, seed=5, end_epoch=END)
+    stats = df.agg(
+        F.count("*").alias("n"),
+        F.avg((F.col("country") == "US").cast("double")).alias("us"),
+        F.avg((F.col("country") == "IN").cast("double")).alias("in_"),
+        F.avg((F.col("country") == "UK").cast("double")).alias("uk"),
+        F.avg((F.col("device_type") == "mobile").cast("double")).alias("mobile"),
+        F.avg("is_risky_user").alias("ru"),
+        F.avg("is_risky_merchant").alias("rm"),
+        F.avg("is_fraud").alias("fraud"),
+        F.avg("amount").alias("amount"),
+        F.min(epoch_seconds_from_text(F.col("timestamp"))).alias("t0"),
+        F.max(epoch_seconds_from_text(F.col("timestamp"))).alias("t1"),
+        F.max("user_id").alias("umax"),
+        F.max("merchant_id").alias("mmax"),
+    ).first()
+    assert stats["n"] == n
+    assert _close(stats["us"], 0.20, n) and _close(stats["in_"], 0.32, n) and _close(stats["uk"], 0.288, n)
+    assert _close(stats["mobile"], 0.3, n)
+    assert _close(stats["ru"], 0.02, n) and _close(stats["rm"], 0.015, n)
+    assert _close(stats["fraud"], 0.114566, n)
+    assert abs(stats["amount"] - 2500) <= 5 * 5000 / math.sqrt(12 * n)
+    assert END - 30 * 86400 <= stats["t0"] and stats["t1"] <= END
+    assert stats["umax"] < 100_000 and stats["mmax"] < 5_000
+    again = uniform_transactions(spark, 1000, seed=5, end_epoch=END)
+    assert sorted(again.collect()) == sorted(df.where(F.col("transaction_id") < 1000).collect())
+
+
+def test_skewed_table_distributions(spark):
+    n = 200_000
+    df = skewed_transactions(spark, n, seed=9)
+    s = df.agg(
+        F.min("transaction_id").alias("i0"),
+        F.max("transaction_id").alias("i1"),
+        F.avg("amount").alias("mean"),
+        F.avg("is_fraud").alias("fraud"),
+        F.countDistinct("user_id").alias("users"),
+        F.countDistinct("merchant_id").alias("merchants"),
+        F.countDistinct("country").alias("countries"),
+        F.min("user_id").alias("u0"),
+        F.max("merchant_id").alias("m1"),
+    ).first()
+    assert (s["i0"], s["i1"]) == (1, n)
+    assert abs(s["mean"] - 500) <= 5 * 500 / math.sqrt(n)
+    assert _close(s["fraud"], 0.010748, n)
+    assert s["users"] == 2000 and s["merchants"] == 300 and s["countries"] == 5
+    assert s["u0"] == "U00000" and s["m1"] == "M0299"
