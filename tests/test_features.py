@@ -41,3 +41,21 @@ def test_feature_table_matches_sql(spark, dataset):
     cols, want = duckdb_rows(fx.FEATURE_TABLE_SQL, tables)
     assert df.columns == cols
     assert_rows_match(spark_rows(df), want)
+
+
+def test_feature_table_ignores_input_order_and_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    tables = data_dir("odd")
+    payments = spark.read.parquet(f"{tables}/payments.parquet")
+    a = fx.build_features(payments)
+    b = fx.build_features(payments.repartition(7, F.rand(3)).orderBy(F.rand(4)))
+    assert a.count() == payments.count()
+    assert sorted(spark_rows(a), key=str) == sorted(spark_rows(b), key=str)
+
+
+def test_feature_plan_runs_in_the_jvm_without_single_partition_exchanges(spark):
+    plan = fx.build_features(spark.read.parquet(f"{data_dir('sf0.001')}/payments.parquet"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
