@@ -73,11 +73,23 @@ def build_features(
     `profile` defaults to the merchant profile of `payments` itself (every
     label, so it leaks the row's own label). Pass a profile built from
     training rows only to score unlabelled or held-out rows without leakage.
-    The result does not depend on input order or partitioning."""
+    The result does not depend on input order or partitioning.
+
+    The two trailing-window scans run on narrow projections (row id, key,
+    time, amount) of the input, and their results are joined back to the
+    full rows by row id, so the wide rows are shuffled once. Row ids come
+    from `monotonically_increasing_id` over the input, which every branch
+    re-reads identically; `payments` must therefore be a table scan or a
+    deterministic transformation of one."""
     base_cols = [c for c in payments.columns if c != "merchant_id"]
-    df = with_event_time(payments)
-    df = user_windows(df, cfg)
-    df = merchant_window(df, cfg)
+    rows = with_event_time(payments).withColumn("__row", F.monotonically_increasing_id())
+    user = user_windows(rows.select("__row", "user_id", "event_time", "amount"), cfg).select(
+        "__row", "tx_count_user_1h", "avg_amount_user_24h"
+    )
+    merchant = merchant_window(rows.select("__row", "merchant_id", "event_time"), cfg).select(
+        "__row", "tx_count_merchant_1h"
+    )
+    df = rows.join(user, "__row").join(merchant, "__row")
     prof = profile if profile is not None else merchant_profile(payments)
     df = attach_merchant_profile(df, prof)
     df = row_features(df, cfg)
