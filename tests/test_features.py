@@ -59,3 +59,13 @@ def test_feature_plan_runs_in_the_jvm_without_single_partition_exchanges(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_feature_table_from_an_unstable_input(spark):
+    from pyspark.sql import functions as F
+
+    tables = data_dir("odd")
+    payments = spark.read.parquet(f"{tables}/payments.parquet")
+    shuffled = payments.repartition(5, F.rand()).orderBy(F.rand())
+    got = fx.build_features(shuffled, input_is_stable=False)
+    assert sorted(spark_rows(got), key=str) == sorted(spark_rows(fx.build_features(payments)), key=str)

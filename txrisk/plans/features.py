@@ -66,7 +66,10 @@ def row_features(df: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFram
 
 
 def build_features(
-    payments: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, profile: DataFrame | None = None
+    payments: DataFrame,
+    cfg: FeatureConfig = DEFAULT_CONFIG,
+    profile: DataFrame | None = None,
+    input_is_stable: bool = True,
 ) -> DataFrame:
     """The feature table: one row per input row, repeated rows included.
 
@@ -79,10 +82,14 @@ def build_features(
     time, amount) of the input, and their results are joined back to the
     full rows by row id, so the wide rows are shuffled once. Row ids come
     from `monotonically_increasing_id` over the input, which every branch
-    re-reads identically; `payments` must therefore be a table scan or a
-    deterministic transformation of one."""
+    re-reads identically when `payments` is a table scan or a deterministic
+    transformation of one. For any other input pass `input_is_stable=False`:
+    the numbered rows are then checkpointed to the session's checkpoint
+    folder first, and every branch reads that copy."""
     base_cols = [c for c in payments.columns if c != "merchant_id"]
     rows = with_event_time(payments).withColumn("__row", F.monotonically_increasing_id())
+    if not input_is_stable:
+        rows = rows.checkpoint(eager=True)
     user = user_windows(rows.select("__row", "user_id", "event_time", "amount"), cfg).select(
         "__row", "tx_count_user_1h", "avg_amount_user_24h"
     )
