@@ -118,3 +118,12 @@ def test_scan_plan_has_no_python_and_no_single_partition_exchange(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_all_null_event_times_make_each_frame_the_whole_history(spark):
+    rows = [(i, 1 + i % 3, 7, float(i), "US", "web", None, 0) for i in range(12)]
+    out = build_features(_payments(spark, rows)).collect()
+    per_user = {u: sum(1 for r in rows if r[1] == u) for u in {r[1] for r in rows}}
+    assert all(r["tx_count_user_1h"] == per_user[r["user_id"]] for r in out)
+    assert all(r["tx_count_merchant_1h"] == len(rows) for r in out)
+    assert all(r["event_time"] is None for r in out)
