@@ -77,3 +77,9 @@ def test_binned_area_is_close_to_exact(spark):
     binned = binned_auc(spark, df, "s", "y", "roc_auc", num_bins=100).first()
     assert binned["roc_auc"] == pytest.approx(exact["roc_auc"], rel=0.02)
     assert binned["positives"] == exact["positives"]
+
+
+def test_binned_area_is_null_without_positives(spark):
+    df = spark.createDataFrame([(0.3, 0), (0.2, 0)], "s double, y int")
+    r = binned_auc(spark, df, "s", "y", "pr_auc").first()
+    assert r["pr_auc"] is None and (r["positives"], r["negatives"]) == (0, 2)

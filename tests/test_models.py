@@ -46,8 +46,9 @@ def _python_trees(nodes_rows, version):
 
 
 def _python_score(trees, z):
-    """Walk each tree; NULL thresholds go right, missing nodes or leaf values give None."""
-    m = 0.0
+    """Walk each tree; NULL thresholds go right; a tree ending at a missing node
+    or NULL leaf adds nothing; no value from any tree gives None."""
+    m, found = 0.0, False
     for nodes in trees.values():
         n = nodes.get(0)
         while n is not None and n["feature_index"] is not None:
@@ -55,9 +56,10 @@ def _python_score(trees, z):
             child = n["left_child"] if go_left else n["right_child"]
             n = nodes.get(child) if child is not None else None
         if n is None or n["leaf_value"] is None:
-            return None
+            continue
         m += n["tree_weight"] * n["leaf_value"]
-    return 1.0 / (1.0 + math.exp(-2.0 * m))
+        found = True
+    return 1.0 / (1.0 + math.exp(-2.0 * m)) if found else None
 
 
 def _export(spark, tables, version):

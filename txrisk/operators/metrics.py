@@ -124,22 +124,28 @@ def binned_auc(
     num_bins: int = 1000,
 ) -> DataFrame:
     """One row: the evaluator's area (`roc_auc` or `pr_auc`) with the curve
-    down-sampled to about `num_bins` points, plus exact class counts."""
+    down-sampled to about `num_bins` points, plus exact class counts. The
+    area is NULL when a class it needs is absent."""
     if metric not in ("roc_auc", "pr_auc"):
         raise ValueError("metric must be roc_auc or pr_auc")
     rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).select(
         F.col(score).cast("double").alias("rawPrediction"),
         F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
     )
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction",
-        labelCol="label",
-        metricName="areaUnderROC" if metric == "roc_auc" else "areaUnderPR",
-        numBins=num_bins,
-    )
-    area = float(evaluator.evaluate(rows))
     counts = rows.agg(
         F.count_if(F.col("label") == 1.0).alias("positives"),
         F.count_if(F.col("label") == 0.0).alias("negatives"),
     )
-    return counts.select(F.lit(area).alias(metric), "positives", "negatives")
+    c = counts.first()
+    defined = c["positives"] > 0 and (metric == "pr_auc" or c["negatives"] > 0)
+    area = None
+    if defined:
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="rawPrediction",
+            labelCol="label",
+            metricName="areaUnderROC" if metric == "roc_auc" else "areaUnderPR",
+            numBins=num_bins,
+        )
+        area = float(evaluator.evaluate(rows))
+    spark_counts = spark.createDataFrame([(c["positives"], c["negatives"])], "positives bigint, negatives bigint")
+    return spark_counts.select(F.lit(area).cast("double").alias(metric), "positives", "negatives")
