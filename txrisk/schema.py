@@ -1,4 +1,4 @@
-"""Column contracts shared by every job: table schemas, the model feature order
+"""Column definitions shared by every job: table schemas, the model feature order
 and the thresholds of the behavioural features."""
 
 from __future__ import annotations
