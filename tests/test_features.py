@@ -69,3 +69,16 @@ def test_feature_table_from_an_unstable_input(spark):
     shuffled = payments.repartition(5, F.rand()).orderBy(F.rand())
     got = fx.build_features(shuffled, input_is_stable=False)
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(fx.build_features(payments)), key=str)
+
+
+def test_holdout_profile_with_late_cutoff_equals_the_feature_table(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from txrisk.functions.time import epoch_seconds_from_text
+
+    tables = data_dir("sf0.001")
+    payments = spark.read.parquet(f"{tables}/payments.parquet")
+    timed = payments.where(epoch_seconds_from_text(F.col("timestamp")).isNotNull())
+    profile = fx.holdout_profile(timed, cutoff=4_102_444_800)  # 2100-01-01
+    got = fx.build_features(timed, profile=profile)
+    assert sorted(spark_rows(got), key=str) == sorted(spark_rows(fx.build_features(timed)), key=str)
