@@ -378,8 +378,10 @@ def personal_data_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = read_table(spark, tables_dir, "documents").select(
         "doc_id", personal_data_column(train_chain()).alias("found")
     )
-    counts = [
-        F.size(F.filter("found.base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS
-    ]
+
+    def count(kind: str):
+        return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in KINDS]
     digest = F.sha2(_joined(F.col("found.base")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _joined(F.col("found.spans")).alias("spans"))
