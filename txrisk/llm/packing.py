@@ -38,8 +38,8 @@ def _pieces_udf(spec: str, end_id: int, max_length: int):
         size = ID_TYPE.itemsize
         for texts in batches:
             out = []
-            for text in texts:
-                ids = encoder.encode(text) + end
+            for found in encoder.encode(texts):
+                ids = found + end
                 total = len(ids) // size
                 rows, start = [], 0
                 for length in binary_lengths(total, max_length):

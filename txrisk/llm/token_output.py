@@ -48,12 +48,12 @@ def _shard_writer(spec: str, end_id: int, first_rule: int, shard_tokens: int):
             return pa.RecordBatch.from_arrays(columns, names=names)
 
         for batch in batches:
-            for doc_id, text, at in zip(*(batch.column(i) for i in range(3))):
-                part = at.as_py()
-                found = encoder.encode(text.as_py()) + end
-                doc_ids.append(doc_id.as_py())
-                ids.append(found)
-                held += len(found) // ID_TYPE.itemsize
+            part = batch.column(2)[0].as_py() if batch.num_rows else part
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+                doc_ids.append(doc_id)
+                ids.append(found + end)
+                held += len(ids[-1]) // ID_TYPE.itemsize
                 if held >= shard_tokens:
                     yield flush()
                     doc_ids, ids, held, shard = [], [], 0, shard + 1

@@ -6,14 +6,16 @@ import os
 import re
 import sys
 import types
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
 ID_TYPE = np.dtype("<u4")  # ids are stored as little-endian unsigned 32-bit integers
 
 _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_WIDE_GAP = re.compile(r"[ \n]{3}|[ \n]{2}\Z")
+_GAPS = ("  ", " \n", "\n ", "\n\n")
+_ENDINGS = (".", ",")
+_GROUP_CHARS = 2_000_000
 # White space other than blank and line feed, and NUL: such texts are encoded in one piece.
 _OTHER_SPACE = re.compile(r"[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
@@ -50,7 +52,7 @@ class TextEncoder:
     def _chunks(text: str) -> list[str]:
         """Keys of the space-led words of a text: "x" stands for " x", a key
         with a line feed in front for itself, and "\\0x" for "x"."""
-        if _WIDE_GAP.search(text):
+        if any(gap in text for gap in _GAPS):
             return ["\0" + c for c in _CHUNK.findall(text)]
         first, *rest = text.replace("\n", " \n").split(" ")
         return ["\0" + first, *rest] if first else rest
@@ -59,21 +61,39 @@ class TextEncoder:
     def _spelled(key: str) -> str:
         return key[1:] if key[:1] == "\0" else key if key[:1] == "\n" else " " + key
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of one whole text, as bytes; no text has no ids."""
-        if not text:
-            return b""
-        if _OTHER_SPACE.search(text) or any(s in text for s in self._special):
-            return self._encode([text])[0]
-        chunks = self._chunks(text)
+    def _learn(self, new: set[str]) -> None:
+        """Add the ids of unseen words. A full stop or comma after a letter is
+        always a token of its own, so such words are put together."""
         words = self._words
-        new = list({c for c in chunks if c not in words})
+        if len(words) + len(new) > self._max_words:
+            words.clear()
+        ended = {w for w in new if w[-1:] in _ENDINGS and w[-2:-1].isalpha()}
+        plain = list((new - ended | {w[:-1] for w in ended} | {"\0" + e for e in _ENDINGS}).difference(words))
+        words.update(zip(plain, self._encode([self._spelled(w) for w in plain])))
+        words.update((w, words[w[:-1]] + words["\0" + w[-1]]) for w in ended)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        split = [
+            None if _OTHER_SPACE.search(t) or any(s in t for s in self._special) else self._chunks(t) for t in texts
+        ]
+        used = set().union(*(c for c in split if c))
+        new = used.difference(self._words)
         if new:
-            if len(words) + len(new) > self._max_words:
-                words.clear()
-                new = list(set(chunks))
-            words.update(zip(new, self._encode([self._spelled(w) for w in new])))
-        return b"".join(map(words.__getitem__, chunks))
+            self._learn(used if len(self._words) + len(new) > self._max_words else new)
+        ids = self._words.__getitem__
+        for text, chunks in zip(texts, split):
+            yield self._encode([text])[0] if chunks is None else b"".join(map(ids, chunks))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of whole texts, each as bytes; no text has no ids."""
+        group, held = [], 0
+        for text in texts:
+            group.append(text or "")
+            held += len(group[-1])
+            if held >= _GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, held = [], 0
+        yield from self._encode_group(group)
 
 
 def worker_encoder(spec: str) -> TextEncoder:
