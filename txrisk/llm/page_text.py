@@ -45,9 +45,10 @@ _BESIDE_NAMES = re.compile(
     r"($|[\s_-])",
     re.IGNORECASE,
 )
+_COMMENT_NAMES = re.compile(r"(^|[\s_-])(comments?|respond|replies|reply)($|[\s_-])", re.IGNORECASE)
 _BESIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 
-VARYING = 0
+VARYING: list[int] = []
 MIN_PAGES = 10
 MIN_SHARE = 0.9
 
@@ -65,7 +66,7 @@ class Element:
             or "hidden" in attrs
             or (attrs.get("role") or "").lower() in _BESIDE_ROLES
             or (tag not in ("html", "body", "article", "main") and bool(names) and bool(_BESIDE_NAMES.search(names)))
-            or (tag == "article" and in_article and bool(_BESIDE_NAMES.search(names)))
+            or (tag == "article" and bool((_BESIDE_NAMES if in_article else _COMMENT_NAMES).search(names)))
         )
         self.parts: list[Element | str] = []  # text and child elements in page order
 
@@ -119,12 +120,12 @@ def own_text(element: Element) -> str:
 
 
 def text_mark(path: str, text: str) -> int:
-    """Number that stands for a text at a place; never `VARYING`."""
-    return (xxhash.xxh3_64_intdigest(f"{path}\n{text}") - (1 << 63)) or 1
+    """Number that stands for a text at a place."""
+    return xxhash.xxh3_64_intdigest(f"{path}\n{text}") - (1 << 63)
 
 
 # ------------------------------------------------------------------- wrappers
-# A wrapper node is [label, mark, pages, children]: the mark of its text or
+# A wrapper node is [label, marks, pages, children]: the marks of its texts or
 # VARYING, and the number of pages that have the node.
 
 
@@ -137,12 +138,10 @@ def page_wrapper(element: Element, path: str = "") -> list:
         if isinstance(part, Element) and not part.beside:
             child = page_wrapper(part, path)
             if children and children[-1][0] == child[0]:
-                joined = merge_wrappers(children[-1], child)
-                joined[2] = 1
-                children[-1] = joined
+                children[-1] = merge_wrappers(children[-1], child, same_page=True)
             else:
                 children.append(child)
-    return [element.label, text_mark(path, own_text(element)), 1, children]
+    return [element.label, [text_mark(path, own_text(element))], 1, children]
 
 
 def _matching(a: list, b: list) -> int:
@@ -182,16 +181,18 @@ def _aligned(a: list[list], b: list[list]) -> list[tuple[list | None, list | Non
     return out
 
 
-def merge_wrappers(a: list, b: list) -> list:
-    """Wrapper of the pages of both. Nodes on fewer than half of many pages
-    cannot become template and are left out."""
-    pages = a[2] + b[2]
+def merge_wrappers(a: list, b: list, same_page: bool = False) -> list:
+    """Wrapper of the pages of both; on the same page, of two neighbours, whose
+    texts are listed in order. Nodes on fewer than half of many pages cannot
+    become template and are left out."""
+    pages = 1 if same_page else a[2] + b[2]
+    marks = a[1] + b[1] if same_page else a[1] if a[1] == b[1] else VARYING
     children = []
     for x, y in _aligned(a[3], b[3]):
-        child = merge_wrappers(x, y) if x and y else (x or y)
+        child = merge_wrappers(x, y, same_page) if x and y else (x or y)
         if pages < 2 * MIN_PAGES or child[2] * 2 >= pages:
             children.append(child)
-    return [a[0], a[1] if a[1] == b[1] else VARYING, pages, children]
+    return [a[0], marks, pages, children]
 
 
 def template_marks(wrapper: list) -> list[int]:
@@ -199,11 +200,11 @@ def template_marks(wrapper: list) -> list[int]:
     no varying text at all (copies of one page), has none."""
     marks, varying, nodes = [], False, [wrapper]
     while nodes:
-        _, mark, pages, children = nodes.pop()
+        _, texts, pages, children = nodes.pop()
         nodes += children
-        varying |= mark == VARYING
-        if mark != VARYING and pages >= MIN_SHARE * wrapper[2]:
-            marks.append(mark)
+        varying |= texts == VARYING
+        if pages >= MIN_SHARE * wrapper[2]:
+            marks += texts
     return sorted(set(marks)) if varying and wrapper[2] >= MIN_PAGES else []
 
 
