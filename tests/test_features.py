@@ -61,14 +61,23 @@ def test_feature_plan_runs_in_the_jvm_without_single_partition_exchanges(spark):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_feature_table_from_an_unstable_input(spark):
+def test_feature_table_from_repartitioned_and_deduplicated_rows(spark):
+    payments = spark.read.parquet(f"{data_dir('sf0.001')}/payments.parquet")
+    want = sorted(spark_rows(fx.build_features(payments)), key=str)
+    assert sorted(spark_rows(fx.build_features(payments.repartition(8))), key=str) == want
+    once = payments.dropDuplicates(["transaction_id"])
+    stored = spark.createDataFrame(once.collect(), payments.schema)
+    assert sorted(spark_rows(fx.build_features(once)), key=str) == sorted(spark_rows(fx.build_features(stored)), key=str)
+
+
+def test_huge_amounts_leave_ordinary_means_exact(spark):
+    rows = [(1, 1, 0.1), (2, 1, 0.2), (3, 2, 1e21), (4, 2, 3.0)]
+    df = spark.createDataFrame(rows, "transaction_id long, merchant_id long, amount double")
     from pyspark.sql import functions as F
 
-    tables = data_dir("odd")
-    payments = spark.read.parquet(f"{tables}/payments.parquet")
-    shuffled = payments.repartition(5, F.rand()).orderBy(F.rand())
-    got = fx.build_features(shuffled, input_is_stable=False)
-    assert sorted(spark_rows(got), key=str) == sorted(spark_rows(fx.build_features(payments)), key=str)
+    profile = fx.merchant_profile(df.withColumn("is_fraud", F.lit(0)))
+    means = {r["merchant_id"]: r["merchant_avg_amount"] for r in profile.collect()}
+    assert means == {1: 0.3 / 2, 2: 5e20}
 
 
 def test_holdout_profile_with_late_cutoff_equals_the_feature_table(spark, scratch):

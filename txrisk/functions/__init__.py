@@ -3,6 +3,7 @@ inside whole-stage code generation."""
 
 from txrisk.functions.numbers import (
     DECIMAL_SUM_TYPE,
+    MEAN_PARTS,
     flag,
     is_decimal_text,
     mean_from_parts,
@@ -14,6 +15,7 @@ from txrisk.functions.time import epoch_seconds_from_text, format_epoch_seconds
 
 __all__ = [
     "DECIMAL_SUM_TYPE",
+    "MEAN_PARTS",
     "epoch_seconds_from_text",
     "flag",
     "format_epoch_seconds",

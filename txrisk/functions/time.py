@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Exactly four-digit year, two-digit fields, one space; hours 00-23, minutes and
 # seconds 00-59. Day-of-month validity is checked by the date parser.
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def epoch_seconds_from_text(text: Column) -> Column:

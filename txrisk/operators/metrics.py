@@ -110,8 +110,8 @@ def exact_auc(
         *g,
         roc.alias("roc_auc"),
         pr.alias("pr_auc"),
-        F.col("positives").cast("long").alias("positives"),
-        F.col("negatives").cast("long").alias("negatives"),
+        F.coalesce(F.col("positives").cast("long"), F.lit(0).cast("long")).alias("positives"),
+        F.coalesce(F.col("negatives").cast("long"), F.lit(0).cast("long")).alias("negatives"),
     )
 
 

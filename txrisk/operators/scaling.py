@@ -62,11 +62,9 @@ def fit_stats(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     return wide.select(F.explode(checked).alias("r")).select("r.*")
 
 
-def collect_stats(stats: DataFrame, limit: int = 10_000) -> dict[str, tuple[float, float]]:
-    """Bring fitted statistics (a model-sized table) to the driver, by name."""
-    rows = stats.select("feature", "mean", "std").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"statistics table has more than {limit} rows; not a scaler export")
+def collect_stats(stats: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, tuple[float, float]]:
+    """Bring the fitted statistics of `features` to the driver, by name."""
+    rows = stats.where(F.col("feature").isin(list(features))).select("feature", "mean", "std").distinct().collect()
     return {r["feature"]: (r["mean"], r["std"]) for r in rows}
 
 
@@ -105,7 +103,7 @@ def standardize(
     keep: Sequence[str] = ("transaction_id",),
 ) -> DataFrame:
     """`keep` columns plus each feature standardised."""
-    table = collect_stats(stats) if isinstance(stats, DataFrame) else stats
+    table = collect_stats(stats, features) if isinstance(stats, DataFrame) else stats
     return df.select(*keep, *standardize_columns(table, features, zero_std))
 
 

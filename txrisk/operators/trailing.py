@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import DECIMAL_SUM_TYPE, mean_from_parts, mean_parts
+from txrisk.functions.numbers import MEAN_PARTS, mean_from_parts, mean_parts
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,11 @@ class TrailingMean:
     value: str
 
 
-_MEAN_PARTS = ("n", "s", "nan", "pinf", "ninf")
 _KEYS = ("__kn", "__kv", "__tn", "__b")
 
 
 def _zero(kind: str) -> Column:
-    return F.lit(0).cast(DECIMAL_SUM_TYPE if kind == "dec" else "long")
+    return F.lit(0).cast(kind)
 
 
 def trailing_window(
@@ -84,8 +83,8 @@ def trailing_window(
             accs.append((f"__a{i}", st.seconds, F.lit(1).cast("long"), "long"))
         else:
             parts = mean_parts(F.col(st.value))
-            for p in _MEAN_PARTS:
-                accs.append((f"__a{i}_{p}", st.seconds, parts[p], "dec" if p == "s" else "long"))
+            for p, kind in MEAN_PARTS.items():
+                accs.append((f"__a{i}_{p}", st.seconds, parts[p], kind))
     names = [a[0] for a in accs]
     widths = sorted({a[1] for a in accs})
 
@@ -165,6 +164,6 @@ def trailing_window(
         if isinstance(st, TrailingCount):
             outputs.append(F.col(f"__a{i}").cast("long").alias(st.name))
         else:
-            parts = [F.col(f"__a{i}_{p}") for p in _MEAN_PARTS]
+            parts = [F.col(f"__a{i}_{p}") for p in MEAN_PARTS]
             outputs.append(mean_from_parts(*parts).alias(st.name))
     return summed.select(*payload, *outputs)

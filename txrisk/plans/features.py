@@ -65,11 +65,20 @@ def row_features(df: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFram
     )
 
 
+def _attach_by_time(rows: DataFrame, values: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """Join `names`, equal within each (key, event_time), to the rows; NULL keys
+    and times match one another."""
+    one = values.groupBy(F.col(key).alias("__key"), F.col("event_time").alias("__time")).agg(
+        *[F.first(n).alias(n) for n in names]
+    )
+    same = F.col(key).eqNullSafe(F.col("__key")) & F.col("event_time").eqNullSafe(F.col("__time"))
+    return rows.join(one, same).drop("__key", "__time")
+
+
 def build_features(
     payments: DataFrame,
     cfg: FeatureConfig = DEFAULT_CONFIG,
     profile: DataFrame | None = None,
-    input_is_stable: bool = True,
 ) -> DataFrame:
     """The feature table: one row per input row, repeated rows included.
 
@@ -78,25 +87,15 @@ def build_features(
     training rows only to score unlabelled or held-out rows without leakage.
     The result does not depend on input order or partitioning.
 
-    The two trailing-window scans run on narrow projections (row id, key,
-    time, amount) of the input, and their results are joined back to the
-    full rows by row id, so the wide rows are shuffled once. Row ids come
-    from `monotonically_increasing_id` over the input, which every branch
-    re-reads identically when `payments` is a table scan or a deterministic
-    transformation of one. For any other input pass `input_is_stable=False`:
-    the numbered rows are then checkpointed to the session's checkpoint
-    folder first, and every branch reads that copy."""
+    The two trailing-window scans run on narrow projections (key, time,
+    amount). Rows of equal key and time have equal window values, so one value
+    per (key, time) is joined back to the full rows."""
     base_cols = [c for c in payments.columns if c != "merchant_id"]
-    rows = with_event_time(payments).withColumn("__row", F.monotonically_increasing_id())
-    if not input_is_stable:
-        rows = rows.checkpoint(eager=True)
-    user = user_windows(rows.select("__row", "user_id", "event_time", "amount"), cfg).select(
-        "__row", "tx_count_user_1h", "avg_amount_user_24h"
-    )
-    merchant = merchant_window(rows.select("__row", "merchant_id", "event_time"), cfg).select(
-        "__row", "tx_count_merchant_1h"
-    )
-    df = rows.join(user, "__row").join(merchant, "__row")
+    rows = with_event_time(payments)
+    user = user_windows(rows.select("user_id", "event_time", "amount"), cfg)
+    merchant = merchant_window(rows.select("merchant_id", "event_time"), cfg)
+    df = _attach_by_time(rows, user, "user_id", ["tx_count_user_1h", "avg_amount_user_24h"])
+    df = _attach_by_time(df, merchant, "merchant_id", ["tx_count_merchant_1h"])
     prof = profile if profile is not None else merchant_profile(payments)
     df = attach_merchant_profile(df, prof)
     df = row_features(df, cfg)

@@ -11,6 +11,8 @@ NULLs, empty text, padding and full timestamp precision.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +37,8 @@ def _amount(text: Column) -> Column:
 def parse_ledger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, rejects) from lines with columns file_id, line_no, line.
 
-    One trailing carriage return per line and a byte-order mark are dropped;
+    One trailing carriage return per line and a byte-order mark before a header
+    are dropped;
     empty lines and header lines (also repeated mid-file) are skipped. Fields
     split on commas outside double quotes and lose their quotes. A line
     without exactly 8 fields is rejected with a reason. Otherwise strings stay
@@ -45,7 +48,7 @@ def parse_ledger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     line = F.col("line")
     no_cr = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     staged = lines.select("file_id", "line_no", no_cr.alias("__l"))
-    clean = F.when(F.col("__l").startswith(_BOM), F.expr("substring(__l, 2)")).otherwise(F.col("__l"))
+    clean = F.when(F.col("__l") == _BOM + HEADER_LINE, F.lit(HEADER_LINE)).otherwise(F.col("__l"))
     staged = staged.select("file_id", "line_no", clean.alias("text"))
     data = staged.where((F.col("text") != "") & (F.col("text") != HEADER_LINE))
     fields = F.split(F.col("text"), _SPLIT_OUTSIDE_QUOTES, -1)
@@ -82,7 +85,8 @@ def parse_ledger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # NULL is written as the conventional `\N` marker so that it stays distinct
-# from empty text, which is written quoted ("").
+# from empty text, which is written quoted (""). Text that starts with a
+# backslash gets one more, so that the text `\N` stays distinct as well.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -96,13 +100,28 @@ CSV_OPTIONS = {
 }
 
 
+def _change_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """`df` with `change` applied to its text columns."""
+    return df.select(
+        *[change(df[f.name]).alias(f.name) if isinstance(f.dataType, T.StringType) else df[f.name] for f in df.schema]
+    )
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV part files with a header, replacing `path`."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+    def marked(text: Column) -> Column:
+        return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+    _change_text(df, marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = PAYMENTS_SCHEMA) -> DataFrame:
     """Read CSV files with a header; by `schema`, or inferring types if None."""
     reader = spark.read.options(**CSV_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+
+    def unmarked(text: Column) -> Column:
+        return F.when(text.startswith("\\"), F.substr(text, F.lit(2))).otherwise(text)
+
+    return _change_text(reader.csv(path), unmarked)
