@@ -148,8 +148,10 @@ def _prefix_rows(sketch: np.ndarray):
 
 @F.pandas_udf(BooleanType())
 def _texts_similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    # A text takes part in many pairs; its set is made once per batch.
     hashes = _WordHashes()
-    return pd.Series([similar(shingle_set(a, hashes), shingle_set(b, hashes)) for a, b in zip(left, right)], dtype=bool)
+    sets = {text: shingle_set(text, hashes) for text in {*left, *right}}
+    return pd.Series([similar(sets[a], sets[b]) for a, b in zip(left, right)], dtype=bool)
 
 
 def _long_enough(a: str, b: str):
