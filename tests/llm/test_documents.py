@@ -180,6 +180,25 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert passages.remove_repeated_passages(spark, docs.limit(0)).count() == 0
 
 
+def test_short_lines_and_texts_that_repeat_are_removed(spark):
+    line, inside = "Sign up for our weekly letter.", "This sentence recurs by chance."
+    rows = [
+        (1, f"One is new here.\n{line}\nOne ends. {inside}"),
+        (2, f"Two is new here.\r\n{line.upper()}\r\nTwo ends. {inside}"),
+        (3, "Red\nlight green\nblue grey"),
+        (4, "Red\nlight green\nblue grey"),
+        (5, "Blue grey\nFive"),
+        (6, "六是新的。\n请订阅我们的每周新闻通讯"),
+        (7, "七也是新的。\n请订阅我们的每周新闻通讯"),
+        (8, "A line of six words here.\n \r"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(spark, docs).collect()}
+    assert got[2] == f"Two is new here.\r\nTwo ends. {inside}"
+    assert got[4] == "" and got[7] == "七也是新的。\n"
+    assert all(got[i] == dict(rows)[i] for i in (1, 3, 5, 6, 8))
+
+
 # -------------------------------------------------------------- personal data
 
 # The plain patterns, without the guards against slow matching.
