@@ -249,6 +249,17 @@ def test_chain_learns_its_lines_and_finds_new_ones():
     assert ("card", 250_000, 250_016) in pii.find_spans([long], model)[0][1] or pii.pattern_spans(long)
 
 
+def test_well_formed_items_do_not_hide_their_neighbours():
+    # Made-up columns of card and phone numbers, some of which fit no pattern.
+    cards = "4539578763621486\n1234567812345678\n4539578763621486\n1234567812345678\n9807915762804490"
+    phones = "+44 20 7946 0958\n(171) 555-2028\n+49 30 901820\n212-555-0187"
+    model = pii.train_chain()
+    (base, spans), (_, others) = pii.find_spans([cards, phones], model)
+    assert base == [("card", 0, 16), ("card", 34, 50)]
+    assert spans == [("card", 0, 16), ("card", 17, 33), ("card", 34, 50), ("card", 51, 84)]
+    assert others == [("phone", 0, 16), ("phone", 17, 31), ("phone", 32, 45), ("phone", 46, 58)]
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(3)
     moves = rng.normal(size=(3, 3))

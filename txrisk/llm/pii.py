@@ -16,6 +16,7 @@ gives exactly the best labelling of the whole text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -281,6 +282,14 @@ def train_chain(lines: list[str] = LABELLED_LINES, steps: int = 400, rate: float
     return ChainModel({name: weights[i] for name, i in names.items()}, moves)
 
 
+def _without_edges(text: str, start: int, end: int) -> tuple[int, int]:
+    while start < end and text[start] in _EDGES:
+        start += 1
+    while end > start and text[end - 1] in _EDGES:
+        end -= 1
+    return start, end
+
+
 def chain_spans(texts: list[str], model: ChainModel, max_steps: int = 2000) -> list[list[tuple[str, int, int]]]:
     """(kind, start, end) of labelled stretches of every text, found by the
     chain alone. Runs of up to `max_steps` words are padded to a common length
@@ -304,23 +313,44 @@ def chain_spans(texts: list[str], model: ChainModel, max_steps: int = 2000) -> l
         cuts = [0, *(np.flatnonzero(np.diff(marks)) + 1), len(marks)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             if marks[a]:
-                start, end = run[a].start(), run[b - 1].end()
-                while start < end and texts[n][start] in _EDGES:
-                    start += 1
-                while end > start and texts[n][end - 1] in _EDGES:
-                    end -= 1
+                start, end = _without_edges(texts[n], run[a].start(), run[b - 1].end())
                 if start < end:
                     out[n].append((KINDS[marks[a] - 1], start, end))
     return out
 
 
+def _remaining(text: str, added: list[tuple[str, int, int]], base: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """What is left of the `added` spans without the words that overlap a `base` span."""
+    starts, ends = [], []
+    for _, start, end in sorted(base, key=lambda s: s[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    for kind, start, end in added:
+        pieces, joined = [], False
+        for word in _WORD.finditer(text, start, end):
+            at = bisect_right(ends, word.start())
+            free = at == len(ends) or word.end() <= starts[at]
+            if free and joined:
+                pieces[-1] = (pieces[-1][0], word.end())
+            elif free:
+                pieces.append(word.span())
+            joined = free
+        for piece in pieces:
+            start, end = _without_edges(text, *piece)
+            if start < end:
+                yield kind, start, end
+
+
 def find_spans(texts: list[str], model: ChainModel) -> list[tuple[list, list]]:
     """For every text its pattern spans and all its spans: the pattern spans
-    and those chain spans that overlap none of them, by kind, then start."""
+    and the words that only the chain labels, by kind, then start."""
     out = []
     for text, added in zip(texts, chain_spans(texts, model)):
         base = pattern_spans(text)
-        free = [s for s in added if all(s[2] <= a or b <= s[1] for _, a, b in base)]
+        free = list(_remaining(text, added, base))
         out.append((base, sorted(base + free, key=lambda s: (KINDS.index(s[0]), s[1]))))
     return out
 
