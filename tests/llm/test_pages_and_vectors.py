@@ -28,6 +28,17 @@ def test_wrapper_drops_constant_slots_and_keeps_varying_ones(spark):
     assert page_text.extract_page_text(spark, pages.limit(0)).count() == 0
 
 
+def test_template_texts_may_miss_on_some_pages_and_stand_among_varying_ones(spark):
+    page = "<body><div>{1}</div><div><p>Story {0}</p><p>More {0}</p><p>{2}</p></div><div>All rights</div></body>"
+    rows = [(i, page.format(i, "Our menu" if i != 7 else "Closed today", "Write to us" if i != 9 else "No mail")) for i in range(40)]
+    rows += [(100 + i, page.format("copied", "Our menu", "Write to us")) for i in range(400)]
+    pages = spark.createDataFrame([(i, "http://h.example/", h) for i, h in rows], "page_id long, url string, html string")
+    text = {r["page_id"]: r["text"] for r in page_text.extract_page_text(spark, pages).collect()}
+    assert text[7] == "Closed today Story 7 More 7" and text[9] == "Story 9 More 9 No mail"
+    assert all(text[i] == f"Story {i} More {i}" for i in range(40) if i not in (7, 9))
+    assert text[100] == text[499] == "Story copied More copied"
+
+
 def test_copies_of_one_page_are_no_template(spark):
     pages = spark.createDataFrame([(i, "http://h.example/", PAGE.format(1)) for i in range(20)], "page_id long, url string, html string")
     assert {r["text"] for r in page_text.extract_page_text(spark, pages).collect()} == {

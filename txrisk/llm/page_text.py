@@ -1,10 +1,11 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template. Their DOM trees are aligned by simple tree
-matching into one wrapper per host: a slot whose text is the same on (nearly)
-every page is template, a varying slot is content. A page's text is what stands
-in its varying slots, inside the article where the page marks one, without the
-parts that HTML itself names as surroundings (menus, forms, adverts, ...).
+matching into one wrapper per host, which counts the pages of every text: a
+text that stands on (nearly) every page is template, any other is content. A
+page's text is its content, inside the article where the page marks one, without
+the parts that HTML itself names as surroundings (menus, forms, adverts, ...).
+Exact copies of a page count once, so that they do not make it a template.
 
 Wrappers are built per task, merged in two rounds so that no task sees all
 pages of a large host, and only their template texts are joined to the pages.
@@ -12,6 +13,7 @@ pages of a large host, and only their template texts are joined to the pages.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -48,9 +50,9 @@ _BESIDE_NAMES = re.compile(
 _COMMENT_NAMES = re.compile(r"(^|[\s_-])(comments?|respond|replies|reply)($|[\s_-])", re.IGNORECASE)
 _BESIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 
-VARYING: list[int] = []
 MIN_PAGES = 10
 MIN_SHARE = 0.9
+MAX_TEXTS = 1000
 
 
 class Element:
@@ -125,23 +127,49 @@ def text_mark(path: str, text: str) -> int:
 
 
 # ------------------------------------------------------------------- wrappers
-# A wrapper node is [label, marks, pages, children]: the marks of its texts or
-# VARYING, and the number of pages that have the node.
+# A wrapper node is [label, texts, pages, children]: the number of pages of every
+# text by its mark (as a string, for JSON), and the number of pages that have the
+# node. A text counts once a page, wherever the page repeats it.
 
 
-def page_wrapper(element: Element, path: str = "") -> list:
+def add_texts(a: dict[str, int], b: dict[str, int]) -> dict[str, int]:
+    """Adds the page counts of `b` to `a`. Of very many texts the most frequent
+    stay; a text of nearly every page is always among them."""
+    for mark, pages in b.items():
+        a[mark] = a.get(mark, 0) + pages
+    return dict(heapq.nlargest(MAX_TEXTS, a.items(), key=lambda x: x[1])) if len(a) > 2 * MAX_TEXTS else a
+
+
+def all_texts(wrapper: list) -> dict[str, int]:
+    """Page counts of the texts of a node and all nodes below it."""
+    counts: dict[str, int] = {}
+    nodes = [wrapper]
+    while nodes:
+        _, texts, _, children = nodes.pop()
+        nodes += children
+        for mark, pages in texts.items():
+            counts[mark] = counts.get(mark, 0) + pages
+    return counts
+
+
+def page_wrapper(element: Element, path: str = "", seen: set[str] | None = None) -> list:
     """Wrapper of a single page. Neighbours with the same label, such as the
-    paragraphs of an article, share one node."""
+    paragraphs of an article, share one node. `seen` holds the texts counted so far."""
+    seen = set() if seen is None else seen
     path = f"{path}/{element.label}"
+    text = own_text(element)
+    mark = str(text_mark(path, text)) if text else ""
+    texts = {mark: 1} if mark and mark not in seen else {}
+    seen.update(texts)
     children: list[list] = []
     for part in element.parts:
         if isinstance(part, Element) and not part.beside:
-            child = page_wrapper(part, path)
+            child = page_wrapper(part, path, seen)
             if children and children[-1][0] == child[0]:
                 children[-1] = merge_wrappers(children[-1], child, same_page=True)
             else:
                 children.append(child)
-    return [element.label, [text_mark(path, own_text(element))], 1, children]
+    return [element.label, texts, 1, children]
 
 
 def _matching(a: list, b: list) -> int:
@@ -182,30 +210,25 @@ def _aligned(a: list[list], b: list[list]) -> list[tuple[list | None, list | Non
 
 
 def merge_wrappers(a: list, b: list, same_page: bool = False) -> list:
-    """Wrapper of the pages of both; on the same page, of two neighbours, whose
-    texts are listed in order. Nodes on fewer than half of many pages cannot
-    become template and are left out."""
+    """Wrapper of the pages of both, or of two neighbours on the same page. Nodes
+    on fewer than half of many pages are left out and their texts counted in the
+    node above."""
     pages = 1 if same_page else a[2] + b[2]
-    marks = a[1] + b[1] if same_page else a[1] if a[1] == b[1] else VARYING
-    children = []
+    texts, children = add_texts(a[1], b[1]), []
     for x, y in _aligned(a[3], b[3]):
         child = merge_wrappers(x, y, same_page) if x and y else (x or y)
         if pages < 2 * MIN_PAGES or child[2] * 2 >= pages:
             children.append(child)
-    return [a[0], marks, pages, children]
+        else:
+            texts = add_texts(texts, all_texts(child))
+    return [a[0], texts, pages, children]
 
 
 def template_marks(wrapper: list) -> list[int]:
-    """Marks of the constant texts of a wrapper. A host with few pages, or with
-    no varying text at all (copies of one page), has none."""
-    marks, varying, nodes = [], False, [wrapper]
-    while nodes:
-        _, texts, pages, children = nodes.pop()
-        nodes += children
-        varying |= texts == VARYING
-        if pages >= MIN_SHARE * wrapper[2]:
-            marks += texts
-    return sorted(set(marks)) if varying and wrapper[2] >= MIN_PAGES else []
+    """Marks of the texts on nearly every page. A host with few pages has none."""
+    if wrapper[2] < MIN_PAGES:
+        return []
+    return sorted(int(mark) for mark, pages in all_texts(wrapper).items() if pages >= MIN_SHARE * wrapper[2])
 
 
 def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -234,7 +257,12 @@ def host_templates(pages: DataFrame, parts: int = 64) -> DataFrame:
     def marks(wrappers: pd.Series) -> pd.Series:
         return wrappers.map(lambda w: template_marks(json.loads(w)))
 
-    wrappers = pages.where("html IS NOT NULL AND host <> ''").select("host", "html").mapInPandas(_induce, schema)
+    different = (
+        pages.where("html IS NOT NULL AND host <> ''")
+        .select("host", "html", F.xxhash64("html").alias("digest"))
+        .dropDuplicates(["host", "digest"])
+    )
+    wrappers = different.select("host", "html").mapInPandas(_induce, schema)
     some = wrappers.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(parts))).applyInPandas(
         lambda _, rows: _merge_group(rows), schema
     )
