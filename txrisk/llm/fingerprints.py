@@ -39,6 +39,8 @@ MAX_BITS = 4
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and length
 _GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, of the binary Golay code
 
+_BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
+
 
 def fingerprint(text: str | None) -> int:
     """Fingerprint of a text. A-Z are lower-cased and words end at ASCII white
@@ -52,13 +54,10 @@ def fingerprint(text: str | None) -> int:
     starts = np.append(0, ends[:-1] + 1)
     n = min(SHINGLE_WORDS, len(words))
     spans = zip(starts[: len(words) - n + 1].tolist(), ends[n - 1 :].tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], HASH_SEED) for a, b in spans], dtype="<u8")
-    ones = np.zeros(64, dtype=np.int64)
-    for part in np.array_split(hashes, len(hashes) // 100_000 + 1):
-        bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones += bits.sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+    digest = xxhash.xxh64_digest
+    hashes = np.frombuffer(b"".join([digest(joined[a:b], HASH_SEED) for a, b in spans]), dtype=np.uint8).reshape(-1, 8)
+    ones = [np.bincount(column, minlength=256) @ _BYTE_BITS for column in hashes.T]
+    return int.from_bytes(np.packbits(2 * np.concatenate(ones) > len(hashes)).tobytes(), "big")
 
 
 def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,18 +29,11 @@ class SuffixTree:
 
     def __init__(self, symbols: list[int]):
         self._size = len(symbols)
-        start, end, link, suffix = [0], [0], [0], [-1]
+        # An inner node is a number; suffix k ends at leaf ~k, of which only the
+        # start of its edge is kept.
+        start, end, link, leaf = [0], [0], [0], []
         edges: list[dict[int, int]] = [{}]
-
-        def add(first: int, last: int, leaf: int) -> int:
-            start.append(first)
-            end.append(last)
-            link.append(0)
-            suffix.append(leaf)
-            edges.append({})
-            return len(start) - 1
-
-        node = edge = length = pending = leaves = 0
+        node = edge = length = pending = 0
         for i, symbol in enumerate(symbols):
             pending += 1
             unlinked = 0
@@ -50,28 +43,36 @@ class SuffixTree:
                 first = symbols[edge]
                 child = edges[node].get(first)
                 if child is None:
-                    edges[node][first] = add(i, self._size, leaves)
-                    leaves += 1
                     made = node
+                    edges[node][first] = ~len(leaf)
                 else:
-                    span = end[child] - start[child]
-                    if length >= span:
-                        edge += span
-                        length -= span
-                        node = child
-                        continue
-                    middle = start[child] + length
-                    if symbols[middle] == symbol:
+                    if child < 0:
+                        begin = leaf[~child]
+                    else:
+                        begin = start[child]
+                        span = end[child] - begin
+                        if length >= span:
+                            edge += span
+                            length -= span
+                            node = child
+                            continue
+                    middle = begin + length
+                    other = symbols[middle]
+                    if other == symbol:
                         length += 1
                         if unlinked:
                             link[unlinked] = node
                         break
-                    made = add(start[child], middle, -1)
-                    edges[node][first] = made
-                    edges[made][symbol] = add(i, self._size, leaves)
-                    leaves += 1
-                    start[child] = middle
-                    edges[made][symbols[middle]] = child
+                    made = edges[node][first] = len(start)
+                    start.append(begin)
+                    end.append(middle)
+                    link.append(0)
+                    edges.append({other: child, symbol: ~len(leaf)})
+                    if child < 0:
+                        leaf[~child] = middle
+                    else:
+                        start[child] = middle
+                leaf.append(i)
                 if unlinked:
                     link[unlinked] = made
                 unlinked = made
@@ -81,37 +82,26 @@ class SuffixTree:
                 elif length:
                     length -= 1
                     edge = i - pending + 1
-        self._start, self._end, self._suffix, self._edges = start, end, suffix, edges
-        self.rank, turns = self._tour(descending=False)
-        self._low = [turns]
+
+        # The tour visits leaves in order and notes how deep it turned before each.
+        order, turns, stack = [], [], [0]
+        while stack:
+            node, depth = stack.pop(), 0
+            while node >= 0:
+                depth += end[node] - start[node]
+                below = edges[node]
+                *later, first = sorted(below, reverse=True)
+                stack += [below[s] for s in later]
+                node = below[first]
+            order.append(~node)
+            turns.append(leaf[~node] - ~node - depth)
+        self.rank = np.empty(self._size, dtype=np.int64)
+        self.rank[order] = np.arange(self._size)
+        self._low = [np.asarray(turns, dtype=np.int64)]
         while 2 ** len(self._low) <= self._size:
             last, half = self._low[-1], 2 ** (len(self._low) - 1)
             self._low.append(np.minimum(last[:-half], last[half:]))
 
-    def _tour(self, descending: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of each suffix in the order of the leaves, and the depth where
-        the tour turned on its way to each leaf. `descending` visits larger
-        numbers first, but 0 always comes first."""
-        rank, turns = np.zeros(self._size, dtype=np.int64), []
-        stack = [(0, 0, 0)]
-        while stack:
-            node, depth, turn = stack.pop()
-            if self._suffix[node] >= 0:
-                rank[self._suffix[node]] = len(turns)
-                turns.append(turn)
-                continue
-            depth += self._end[node] - self._start[node]
-            edges = self._edges[node]
-            order = sorted(edges, reverse=not descending)
-            if descending and 0 in edges:
-                order = [*order[1:], 0]
-            stack += [(edges[s], depth, depth) for s in order[:-1]]
-            stack.append((edges[order[-1]], depth, turn))
-        return rank, np.asarray(turns, dtype=np.int64)
-
-    def descending_rank(self) -> np.ndarray:
-        return self._tour(descending=True)[0]
-
     def common_extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many symbols from places `a` on equal those from places `b` on
         (a <> b)."""
@@ -124,16 +114,16 @@ class SuffixTree:
         return out
 
 
-def _next_smaller(rank: np.ndarray) -> np.ndarray:
-    """For each place but the last, the next one of smaller rank; the last place
-    has the smallest."""
-    values, out = rank.tolist(), [0] * len(rank)
-    for i in range(len(values) - 2, -1, -1):
-        j = i + 1
-        while values[j] > values[i]:
+def _next_smaller(rank: list[int]) -> np.ndarray:
+    """For each place the next one of smaller rank, or else the end."""
+    n = len(rank)
+    out = [n] * n
+    for i in range(n - 2, -1, -1):
+        j, own = i + 1, rank[i]
+        while j < n and rank[j] > own:
             j = out[j]
         out[i] = j
-    return np.asarray(out[:-1], dtype=np.int64)
+    return np.asarray(out, dtype=np.int64)
 
 
 def stretch_runs(words: np.ndarray, min_words: int, min_repeats: int) -> np.ndarray:
@@ -141,10 +131,13 @@ def stretch_runs(words: np.ndarray, min_words: int, min_repeats: int) -> np.ndar
     symbols = (np.unique(words, return_inverse=True)[1] + 1).tolist()
     n = len(symbols)
     forward, backward = SuffixTree([*symbols, 0]), SuffixTree([*symbols[::-1], 0])
-    here = np.arange(n)
     found = []
-    for rank in (forward.rank, forward.descending_rank()):
-        root_end = _next_smaller(rank)
+    for sign in (1, -1):
+        root_end = _next_smaller((sign * forward.rank[:n]).tolist())
+        # In the reverse order the end of the text is no smaller than any word,
+        # so what reaches it is no Lyndon word; the first order has those runs.
+        here = np.arange(n) if sign > 0 else np.flatnonzero(root_end < n)
+        root_end = root_end[here]
         start = here - backward.common_extension(n - here, n - root_end)
         end = root_end + forward.common_extension(here, root_end)
         period = root_end - here
@@ -188,11 +181,23 @@ def word_runs(words: np.ndarray, min_words: int = 24, min_repeats: int = 3) -> n
     return rows[np.lexsort((rows[:, 2], rows[:, 0]))]
 
 
-def _collapsed(text: str | None, min_words: int, min_repeats: int) -> tuple[list[dict], str]:
+class WordNumbers(dict):
+    """Numbers words in the order in which they are asked for."""
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of the words of one text; they may change between texts."""
+        if len(self) > 1_000_000:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+def _collapsed(text: str | None, numbers: WordNumbers, min_words: int, min_repeats: int) -> tuple[list[dict], str]:
     words = (text or "").encode("utf-8", "surrogatepass").split()
-    numbers: dict[bytes, int] = {}
-    ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), dtype=np.int64, count=len(words))
-    runs = word_runs(ids, min_words, min_repeats)
+    runs = word_runs(numbers.of(words), min_words, min_repeats)
     if len(runs):
         edges = np.zeros(len(words) + 1, dtype=np.int64)
         np.add.at(edges, runs[:, 0] + runs[:, 2], 1)
@@ -217,8 +222,9 @@ def collapse_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) ->
 
     @F.pandas_udf("struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>")
     def collapse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        numbers = WordNumbers()
         for texts in batches:
-            rows = [_collapsed(t, min_words, min_repeats) for t in texts]
+            rows = [_collapsed(t, numbers, min_words, min_repeats) for t in texts]
             yield pd.DataFrame({"runs": pd.Series([r for r, _ in rows], dtype=object), "collapsed": [c for _, c in rows]})
 
     return docs.select("doc_id", collapse("text").alias("found")).select("doc_id", "found.*")
