@@ -122,11 +122,16 @@ def keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = batch.column(0).to_numpy(zero_copy_only=False)
-        for part in np.array_split(values, len(values) // 2000 + 1):
-            if len(part):
-                rows, found = keys(part)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(part[rows])], names=["key", "id"])
+        for at in range(0, batch.num_rows, 2000):
+            part = batch.slice(at, 2000)
+            rows, found = keys(part.column(0).to_numpy(zero_copy_only=False))
+            columns = [pa.array(found), *(c.take(pa.array(rows)) for c in part.columns)]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "component"])
+
+
+def _keyed(labelled: DataFrame) -> DataFrame:
+    """All keys of (fingerprint, component)."""
+    return labelled.select("fingerprint", "component").mapInArrow(_key_rows, "key bigint, id bigint, component bigint")
 
 
 def _alike(a: str, b: str) -> Column:
@@ -137,29 +142,29 @@ def link_fingerprints(spark: SparkSession, fingerprints: DataFrame) -> DataFrame
     """(node, component) of the fingerprints that have a partner within 4 bits,
     from a stored table of distinct ones (fingerprint).
 
-    All members of a key are first compared with its smallest and its largest
-    one. Only members that are still in different components then meet each
-    other, so a large group of like fingerprints is never paired in full."""
-    rows = fingerprints.select("fingerprint").mapInArrow(_key_rows, "key bigint, id bigint")
+    First only the smallest and the largest member of every key are compared,
+    which joins most of a large group of like fingerprints. Keys whose members
+    all lie in one component are then done. In the others, members of different
+    components meet each other, so no group is ever paired in full."""
+    rows = _keyed(fingerprints.withColumn("component", F.col("fingerprint")))
     ends = (F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
     shared = staged(spark, rows.groupBy("key").agg(*ends).where("n > 1"), "shared-keys")
-    crowded = small_side(shared.where("n > 2").select("key", "low", "high"), 1_000_000)
-    members = staged(spark, rows.join(crowded, "key"), "key-members")
-    links = (
-        shared.where(_alike("low", "high")).select("low", "high")
-        .union(members.where(_alike("id", "low")).select("id", "low"))
-        .union(members.where(_alike("id", "high")).select("id", "high"))
-        .toDF("src", "dst").where("src <> dst").distinct()
-    )
+    links = shared.where(_alike("low", "high")).select(F.col("low").alias("src"), F.col("high").alias("dst")).distinct()
     links = staged(spark, links, "fingerprint-links")
     known = staged(spark, connected_components(spark, links), "fingerprint-components")
 
-    labelled = members.select("key", "id").join(small_side(known.withColumnRenamed("node", "id"), 1_000_000), "id", "left")
-    labelled = staged(spark, labelled.withColumn("component", F.coalesce("component", "id")), "labelled-members")
-    parts = labelled.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    mixed = staged(spark, labelled.join(small_side(parts.select("key"), 1_000_000), "key"), "mixed-members")
-    others = mixed.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    late = mixed.join(others, "key").where((F.col("component") < F.col("other_component")) & _alike("id", "other"))
+    def labelled(ids: DataFrame, name: str) -> DataFrame:
+        found = ids.join(small_side(known.withColumnRenamed("node", name), 1_000_000), name, "left")
+        return found.withColumn("component", F.coalesce("component", name))
+
+    rows = _keyed(staged(spark, labelled(fingerprints.select("fingerprint"), "fingerprint"), "labelled-fingerprints"))
+    homes = labelled(shared.where("n > 2").select("key", "low"), "low").select("key", F.col("component").alias("home"))
+    homes = small_side(staged(spark, homes, "crowded-keys"), 1_000_000)
+    mixed = rows.join(homes, (rows["key"] == homes["key"]) & (F.col("component") != F.col("home"))).select(rows["key"])
+    mixed = staged(spark, mixed.distinct(), "mixed-keys")
+    members = staged(spark, rows.join(small_side(mixed, 1_000_000), "key"), "mixed-members")
+    others = members.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    late = members.join(others, "key").where((F.col("component") < F.col("other_component")) & _alike("id", "other"))
     late = staged(spark, late.select(F.col("id").alias("src"), F.col("other").alias("dst")).distinct(), "late-links")
     return connected_components(spark, links.union(late)) if late.count() else known
 
