@@ -1,5 +1,5 @@
-"""Trailing-window scan: edge rows, brute force and independence from the
-bucket width that splits hot keys."""
+"""Trailing windows: edge rows, brute force over several window widths, and
+amounts of any size."""
 
 import random
 
@@ -90,9 +90,9 @@ def _brute(rows, width):
     return out
 
 
-@pytest.mark.parametrize("bucket", [1, 7, 600, 10**9])
-def test_scan_matches_brute_force_for_any_bucket_width(spark, bucket):
-    rng = random.Random(bucket)
+@pytest.mark.parametrize("count_width,mean_width", [(3600, 7200), (1, 7), (600, 600), (10**9, 0)])
+def test_windows_match_brute_force_for_any_width(spark, count_width, mean_width):
+    rng = random.Random(count_width)
     keys = [None, 1, 2, 3] + [100] * 20  # key 100 is hot
     rows = []
     for _ in range(400):
@@ -102,16 +102,32 @@ def test_scan_matches_brute_force_for_any_bucket_width(spark, bucket):
         rows.append((k, t, v))
     rows += rows[:30]  # repeated rows
     df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)], "id long, k long, t long, v double")
-    out = trailing_window(df, "k", "t", [TrailingCount("c", 3600), TrailingMean("m", 7200, "v")], bucket_seconds=bucket)
+    out = trailing_window(df, "k", "t", [TrailingCount("c", count_width), TrailingMean("m", mean_width, "v")])
     got = {r["id"]: (r["c"], r["m"]) for r in out.collect()}
-    want_c = _brute(rows, 3600)
-    want_m = _brute(rows, 7200)
+    want_c = _brute(rows, count_width)
+    want_m = _brute(rows, mean_width)
     assert len(got) == len(rows)
     for i in range(len(rows)):
         assert got[i][0] == want_c[i][0], (i, rows[i])
         assert _close(got[i][1], want_m[i][1]), (i, rows[i], got[i][1], want_m[i][1])
 
 
+def test_a_huge_amount_leaves_no_trace_in_later_windows(spark):
+    day = 86400
+    amounts = [(0, 1e30), (day // 2, 3e20), (day, 7e13), (4 * day, 10.0), (4 * day + 5, 20.0), (9 * day, 0.25)]
+    df = spark.createDataFrame([(1, t, v) for t, v in amounts], "k long, t long, v double")
+    got = {r["t"]: r["m"] for r in trailing_window(df, "k", "t", [TrailingMean("m", day, "v")]).collect()}
+    assert (got[4 * day], got[4 * day + 5], got[9 * day]) == (10.0, 15.0, 0.25)
+    assert got[day] == pytest.approx((1e30 + 3e20 + 7e13) / 3, rel=1e-12)
+
+
+def test_feature_job_reads_payments_four_times_at_most(spark, scratch):
+    path = f"{scratch}/few-payments"
+    _payments(spark, EDGE_ROWS).write.mode("overwrite").parquet(path)
+    plan = build_features(spark.read.parquet(path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 4
+
+
 def test_scan_plan_has_no_python_and_no_single_partition_exchange(spark):
     df = spark.createDataFrame([(1, 1, 10, 1.0)], "id long, k long, t long, v double")
     out = trailing_window(df, "k", "t", [TrailingCount("c", 3600)])

@@ -1,6 +1,6 @@
 """Trailing time-window aggregates per key, exact and safe for hot keys.
 
-For a row at second `t`, a trailing window of width `W` covers rows of the same
+For a row at second `t`, a trailing window of `W` seconds covers rows of the same
 key with time in `[t - W, t]`, both ends included, so the row itself and rows
 in the same second always count. Rows whose time is NULL form one frame per key
 (they are peers of one another only). A NULL key is a group of its own.
@@ -10,18 +10,17 @@ Design
 A RANGE frame partitioned by key puts each key's whole history in one task and
 re-aggregates every frame, which is quadratic in a busy key. Instead:
 
-* every row emits a *data event* `+v` at `t`, and for each window width `W` an
-  *expiry event* `-v` at `t + W + 1`. The running sum of events up to `t`
-  (same-second events included) is then exactly the sum over `[t - W, t]`;
-* events are hash-partitioned by `(key, time bucket)`, so a key that holds a
-  third of all rows is still spread over many tasks;
-* a small per-(key, bucket) total table gives, by a prefix sum over buckets,
-  the offset contributed by all earlier buckets of the key;
-* offset plus the in-bucket running sum is the frame total.
-
-Counts are longs and value sums are exact decimals, so results do not depend
-on partitioning or row order. One shuffle moves the rows; the bucket table is
-a fraction of that and is joined back on the same partitioning.
+* rows are first summed per (key, second), partly before the shuffle, so a hot
+  key costs at most one row per second;
+* time is cut into buckets of W + 1 seconds. A frame then covers the end of one
+  bucket and the start of the next, and its total is a running sum from the
+  left plus a running sum from the right;
+* each second is therefore sent to its own bucket and to the one after it. A
+  task sees at most 2 (W + 1) rows of a (key, bucket), whatever the data volume.
+
+Sums only ever grow, nothing is subtracted: a huge amount leaves no trace in
+the means of later windows. Counts are longs and ordinary amounts exact
+decimals, so results do not depend on partitioning or row order.
 """
 
 from __future__ import annotations
@@ -52,118 +51,68 @@ class TrailingMean:
     value: str
 
 
-_KEYS = ("__kn", "__kv", "__tn", "__b")
+# Key and second, each as (is NULL, value), so that NULLs group and join as usual.
+_SECOND = ("__kn", "__kv", "__tn", "__t")
 
 
-def _zero(kind: str) -> Column:
-    return F.lit(0).cast(kind)
-
+def _with_second(df: DataFrame, key: str, time: str) -> DataFrame:
+    return df.withColumns(
+        {
+            "__kn": F.col(key).isNull(),
+            "__kv": F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)),
+            "__tn": F.col(time).isNull(),
+            "__t": F.coalesce(F.col(time), F.lit(0).cast("long")),
+        }
+    )
 
-def trailing_window(
-    df: DataFrame,
-    key: str,
-    time: str,
-    stats: Sequence[TrailingCount | TrailingMean],
-    bucket_seconds: int = 900,
-    null_time_salts: int = 32,
-) -> DataFrame:
-    """Append one column per statistic to `df`, keeping every row once.
 
-    `time` must be whole seconds (long); `key` may be NULL. `bucket_seconds`
-    only controls how a key's history is split across tasks."""
-    if bucket_seconds <= 0:
-        raise ValueError("bucket_seconds must be positive")
-    payload = list(df.columns)
-    t = F.col(time)
-
-    # Accumulators: (name, window width, per-row increment, kind).
-    accs: list[tuple[str, int, Column, str]] = []
-    for i, st in enumerate(stats):
-        if isinstance(st, TrailingCount):
-            accs.append((f"__a{i}", st.seconds, F.lit(1).cast("long"), "long"))
+def _frame_totals(seconds: DataFrame, names: Sequence[str], width: Column) -> DataFrame:
+    """Sums of `names` over each second's frame, from one row per second and
+    window width (`__w`)."""
+    bucket = F.floor(F.col("__t") / (width + F.lit(1))).cast("long")
+    shifts = F.when(F.col("__tn"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
+    events = seconds.withColumn("__old", F.explode(shifts)).withColumn("__b", bucket + F.col("__old"))
+    group = Window.partitionBy("__w", "__kn", "__kv", "__tn", "__b")
+    so_far = group.orderBy("__t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # An earlier second counts for all frames that start at or before it.
+    begin = F.when(F.col("__old") == 1, F.col("__t")).otherwise(F.col("__t") - width)
+    from_begin = group.orderBy(F.col("__begin").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.withColumn("__begin", begin)
+    own = [F.coalesce(F.sum(F.when(F.col("__old") == 0, F.col(n))).over(so_far), F.lit(0)).alias(f"{n}_own") for n in names]
+    old = [F.coalesce(F.sum(F.when(F.col("__old") == 1, F.col(n))).over(from_begin), F.lit(0)).alias(f"{n}_old") for n in names]
+    found = events.select("__w", "__old", *_SECOND, *own, *old).where(F.col("__old") == 0)
+    return found.select("__w", *_SECOND, *((F.col(f"{n}_own") + F.col(f"{n}_old")).alias(n) for n in names))
+
+
+def window_values(df: DataFrame, key: str, time: str, stats: Sequence[TrailingCount | TrailingMean]) -> DataFrame:
+    """One row per distinct key and second of `df` with every statistic."""
+    sums: dict[str, Column] = {}
+    for i, stat in enumerate(stats):
+        parts = {"c": F.lit(1)} if isinstance(stat, TrailingCount) else mean_parts(F.col(stat.value))
+        sums |= {f"__a{i}_{part}": F.sum(value) for part, value in parts.items()}
+    seconds = _with_second(df, key, time).groupBy(*_SECOND).agg(*(value.alias(n) for n, value in sums.items()))
+    widths = sorted({stat.seconds for stat in stats})
+    seconds = seconds.withColumn("__w", F.explode(F.array(*(F.lit(w).cast("long") for w in widths))))
+    totals = _frame_totals(seconds, list(sums), F.col("__w"))
+
+    values = []
+    for i, stat in enumerate(stats):
+        if isinstance(stat, TrailingCount):
+            value = F.col(f"__a{i}_c").cast("long")
         else:
-            parts = mean_parts(F.col(st.value))
-            for p, kind in MEAN_PARTS.items():
-                accs.append((f"__a{i}_{p}", st.seconds, parts[p], kind))
-    names = [a[0] for a in accs]
-    widths = sorted({a[1] for a in accs})
-
-    data_event = F.struct(
-        t.alias("t"), F.lit(0).alias("kind"), *[inc.alias(n) for n, _, inc, _ in accs]
-    )
-    expiry_events = [
-        F.when(
-            t.isNotNull(),
-            F.struct(
-                (t + F.lit(w + 1)).alias("t"),
-                F.lit(1).alias("kind"),
-                *[(-inc if aw == w else _zero(kind)).alias(n) for n, aw, inc, kind in accs],
-            ),
-        )
-        for w in widths
-    ]
-
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in payload]), F.lit(null_time_salts))
-    events = (
-        df.select(
-            *payload,
-            F.col(key).isNull().alias("__kn"),
-            F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)).alias("__kv"),
-            salt.alias("__salt"),
-            F.explode(F.array(data_event, *expiry_events)).alias("__ev"),
-        )
-        .where(F.col("__ev").isNotNull())
-        .select(
-            *[F.when(F.col("__ev.kind") == 0, F.col(c)).alias(c) for c in payload],
-            "__kn",
-            "__kv",
-            F.col("__ev.t").isNull().alias("__tn"),
-            F.when(F.col("__ev.t").isNull(), F.col("__salt"))
-            .otherwise(F.floor(F.col("__ev.t") / F.lit(bucket_seconds)).cast("long"))
-            .alias("__b"),
-            F.col("__ev.t").alias("__t"),
-            F.col("__ev.kind").alias("__kind"),
-            *[F.col(f"__ev.{n}").alias(n) for n in names],
-        )
-        # One shuffle serves the bucket totals, the join and the running sums.
-        .repartition(*_KEYS)
-    )
+            value = mean_from_parts(*(F.col(f"__a{i}_{part}") for part in MEAN_PARTS))
+        values.append(F.max(F.when(F.col("__w") == stat.seconds, value)).alias(stat.name))
+    return totals.groupBy(*_SECOND).agg(*values)
 
-    totals = events.groupBy(*_KEYS).agg(*[F.sum(n).alias(n) for n in names])
-    by_key = Window.partitionBy("__kn", "__kv", "__tn").orderBy("__b")
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = totals.select(
-        *_KEYS,
-        *[
-            F.when(F.col("__tn"), F.sum(n).over(whole))
-            .otherwise(F.coalesce(F.sum(n).over(earlier), _zero(kind)))
-            .alias(f"{n}__off")
-            for n, _, _, kind in accs
-        ],
-    )
 
-    running = Window.partitionBy(*_KEYS).orderBy("__t").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    joined = events.join(offsets, on=list(_KEYS), how="inner")
-    summed = joined.select(
-        *payload,
-        "__kind",
-        *[
-            (
-                F.col(f"{n}__off")
-                + F.when(~F.col("__tn"), F.sum(n).over(running)).otherwise(_zero(kind))
-            ).alias(n)
-            for n, _, _, kind in accs
-        ],
-    ).where(F.col("__kind") == 0)
-
-    outputs: list[Column] = []
-    for i, st in enumerate(stats):
-        if isinstance(st, TrailingCount):
-            outputs.append(F.col(f"__a{i}").cast("long").alias(st.name))
-        else:
-            parts = [F.col(f"__a{i}_{p}") for p in MEAN_PARTS]
-            outputs.append(mean_from_parts(*parts).alias(st.name))
-    return summed.select(*payload, *outputs)
+def attach_values(df: DataFrame, key: str, time: str, values: DataFrame) -> DataFrame:
+    """Join a table of `window_values` to the rows of `df`, keeping every row once."""
+    return _with_second(df, key, time).join(values, list(_SECOND)).drop(*_SECOND)
+
+
+def trailing_window(df: DataFrame, key: str, time: str, stats: Sequence[TrailingCount | TrailingMean]) -> DataFrame:
+    """Append one column per statistic to `df`, keeping every row once.
+
+    `time` must be whole seconds (long); `key` may be NULL. The windows are
+    computed on key, time and values alone."""
+    return attach_values(df, key, time, window_values(df, key, time, stats))

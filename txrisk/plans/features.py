@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.time import epoch_seconds_from_text
 from txrisk.operators import flags
 from txrisk.operators.profile import attach_merchant_profile, merchant_profile
-from txrisk.operators.trailing import TrailingCount, TrailingMean, trailing_window
+from txrisk.operators.trailing import TrailingCount, TrailingMean, attach_values, trailing_window, window_values
 from txrisk.schema import DEFAULT_CONFIG, DERIVED_COLUMNS, FeatureConfig
 from txrisk.sources.tables import read_table, scratch_path, write_parquet
 
@@ -32,18 +32,15 @@ def with_event_time(df: DataFrame, text_col: str = "timestamp", out: str = "even
     return df.withColumn(out, epoch_seconds_from_text(F.col(text_col)))
 
 
-def user_windows(df: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, count: bool = True, mean: bool = True) -> DataFrame:
-    stats = []
-    if count:
-        stats.append(TrailingCount("tx_count_user_1h", cfg.user_count_seconds))
-    if mean:
-        stats.append(TrailingMean("avg_amount_user_24h", cfg.user_mean_seconds, "amount"))
-    return trailing_window(df, "user_id", "event_time", stats, cfg.bucket_seconds)
+def user_stats(cfg: FeatureConfig = DEFAULT_CONFIG) -> list[TrailingCount | TrailingMean]:
+    return [
+        TrailingCount("tx_count_user_1h", cfg.user_count_seconds),
+        TrailingMean("avg_amount_user_24h", cfg.user_mean_seconds, "amount"),
+    ]
 
 
-def merchant_window(df: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    stats = [TrailingCount("tx_count_merchant_1h", cfg.merchant_count_seconds)]
-    return trailing_window(df, "merchant_id", "event_time", stats, cfg.bucket_seconds)
+def merchant_stats(cfg: FeatureConfig = DEFAULT_CONFIG) -> list[TrailingCount | TrailingMean]:
+    return [TrailingCount("tx_count_merchant_1h", cfg.merchant_count_seconds)]
 
 
 def row_features(df: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -65,16 +62,6 @@ def row_features(df: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFram
     )
 
 
-def _attach_by_time(rows: DataFrame, values: DataFrame, key: str, names: list[str]) -> DataFrame:
-    """Join `names`, equal within each (key, event_time), to the rows; NULL keys
-    and times match one another."""
-    one = values.groupBy(F.col(key).alias("__key"), F.col("event_time").alias("__time")).agg(
-        *[F.first(n).alias(n) for n in names]
-    )
-    same = F.col(key).eqNullSafe(F.col("__key")) & F.col("event_time").eqNullSafe(F.col("__time"))
-    return rows.join(one, same).drop("__key", "__time")
-
-
 def build_features(
     payments: DataFrame,
     cfg: FeatureConfig = DEFAULT_CONFIG,
@@ -87,15 +74,14 @@ def build_features(
     training rows only to score unlabelled or held-out rows without leakage.
     The result does not depend on input order or partitioning.
 
-    The two trailing-window scans run on narrow projections (key, time,
-    amount). Rows of equal key and time have equal window values, so one value
-    per (key, time) is joined back to the full rows."""
+    Payments are read four times at most: for the user windows, the merchant
+    windows, the profile and the rows themselves, each time with only the
+    columns it needs."""
     base_cols = [c for c in payments.columns if c != "merchant_id"]
     rows = with_event_time(payments)
-    user = user_windows(rows.select("user_id", "event_time", "amount"), cfg)
-    merchant = merchant_window(rows.select("merchant_id", "event_time"), cfg)
-    df = _attach_by_time(rows, user, "user_id", ["tx_count_user_1h", "avg_amount_user_24h"])
-    df = _attach_by_time(df, merchant, "merchant_id", ["tx_count_merchant_1h"])
+    user = window_values(rows, "user_id", "event_time", user_stats(cfg))
+    merchant = window_values(rows, "merchant_id", "event_time", merchant_stats(cfg))
+    df = attach_values(attach_values(rows, "user_id", "event_time", user), "merchant_id", "event_time", merchant)
     prof = profile if profile is not None else merchant_profile(payments)
     df = attach_merchant_profile(df, prof)
     df = row_features(df, cfg)
@@ -162,8 +148,18 @@ def feature_report(features: DataFrame, n: int = 5) -> DataFrame:
     return features.orderBy("transaction_id").limit(n).select(*cols)
 
 
-def feature_report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_report(build_features(read_table(spark, tables_dir, "payments")))
+def feature_report_table(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The report over the payments table. The `n` rows are chosen first, and
+    only payments of their users are read for the windows."""
+    payments = _payments(spark, tables_dir)
+    chosen = with_event_time(payments).orderBy("transaction_id").limit(n)
+    users = F.broadcast(chosen.select(F.col("user_id").alias("chosen")).distinct())
+    history = with_event_time(payments).join(users, F.col("user_id").eqNullSafe(F.col("chosen")), "left_semi")
+    rows = attach_values(chosen, "user_id", "event_time", window_values(history, "user_id", "event_time", user_stats()))
+    merchants = F.broadcast(chosen.select("merchant_id").distinct())
+    profile = merchant_profile(payments.join(merchants, "merchant_id", "left_semi"))
+    rows = attach_merchant_profile(rows, profile).withColumn("is_high_amount", flags.is_high_amount(F.col("amount")))
+    return feature_report(rows, n)
 
 
 def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,17 +173,17 @@ def event_time_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_velocity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = with_event_time(_payments(spark, tables_dir).select("transaction_id", "user_id", "timestamp"))
-    return user_windows(df, mean=False).select("transaction_id", "tx_count_user_1h")
+    return trailing_window(df, "user_id", "event_time", user_stats()[:1]).select("transaction_id", "tx_count_user_1h")
 
 
 def user_avg_amount_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = with_event_time(_payments(spark, tables_dir).select("transaction_id", "user_id", "amount", "timestamp"))
-    return user_windows(df, count=False).select("transaction_id", "avg_amount_user_24h")
+    return trailing_window(df, "user_id", "event_time", user_stats()[1:]).select("transaction_id", "avg_amount_user_24h")
 
 
 def merchant_velocity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = with_event_time(_payments(spark, tables_dir).select("transaction_id", "merchant_id", "timestamp"))
-    return merchant_window(df).select("transaction_id", "tx_count_merchant_1h")
+    return trailing_window(df, "merchant_id", "event_time", merchant_stats()).select("transaction_id", "tx_count_merchant_1h")
 
 
 def merchant_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +222,7 @@ def foreign_high_amount_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def amount_vs_user_avg_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = with_event_time(_payments(spark, tables_dir).select("transaction_id", "user_id", "amount", "timestamp"))
-    df = user_windows(df, count=False)
+    df = trailing_window(df, "user_id", "event_time", user_stats()[1:])
     return df.select(
         "transaction_id",
         flags.ratio_to_mean_plus_one(F.col("amount"), F.col("avg_amount_user_24h")).alias("amount_vs_user_avg_24h"),

@@ -53,8 +53,9 @@ def preview_payments_table(spark: SparkSession, tables_dir: str, n: int = 5) ->
 
 
 def train_test_split_table(spark: SparkSession, tables_dir: str, weights=(0.8, 0.2), seed: int = 42) -> DataFrame:
-    features = build_features(read_table(spark, tables_dir, "payments"))
-    return prepare.assign_split(features, weights, seed).select("transaction_id", "split")
+    """The part of every payment. Feature rows keep the transaction id that the
+    draw depends on, so no feature needs to be computed."""
+    return prepare.assign_split(read_table(spark, tables_dir, "payments").select("transaction_id"), weights, seed)
 
 
 def training_sample_table(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:

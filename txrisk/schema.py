@@ -114,9 +114,6 @@ class FeatureConfig:
     merchant_spike_count: int = 20
     user_repeat_count: int = 3
     risky_merchant_rate: float = 0.04
-    # Width of the time buckets that split one key's history across tasks in the
-    # trailing-window scan; any positive width gives the same results.
-    bucket_seconds: int = 900
 
 
 DEFAULT_CONFIG = FeatureConfig()
