@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from txrisk.operators import ranges
 from txrisk.operators.metrics import binned_auc, exact_auc
+from txrisk.sources.tables import scratch_path
 
 
 def _auc(spark, rows, group=()):
@@ -68,6 +70,28 @@ def test_grouped_areas_match_brute_force_across_many_buckets(spark):
         assert out[g]["pr_auc"] == pytest.approx(pr, rel=1e-9)
 
 
+def test_crowded_scores_are_spread_over_several_tasks(spark, monkeypatch):
+    rng = random.Random(11)
+    rows = [(rng.random() * 1e-3, int(rng.random() < 0.3)) for _ in range(1500)]
+    tables = []
+    monkeypatch.setattr(ranges, "scratch_path", lambda s, name: tables.append(scratch_path(s, name)) or tables[-1])
+    r = _auc(spark, rows).first()
+    roc, pr = _brute(rows)
+    assert r["roc_auc"] == pytest.approx(roc, rel=1e-12) and r["pr_auc"] == pytest.approx(pr, rel=1e-9)
+    assert len(tables) == 1
+
+
+def test_running_sums_over_many_ranges(spark):
+    df = spark.range(0, 5000, 1, 8).selectExpr("id % 2 AS g", "CAST(id AS double) * 1e-9 AS v", "id AS w")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = ranges.running_sums(df, ["g"], "v", ["w"])
+        assert out.join(df.select("v"), "v").count() == 5000
+        assert all(r["w_upto"] == sum(range(r["w"] % 2, r["w"] + 1, 2)) for r in out.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_binned_area_is_close_to_exact(spark):
     rng = random.Random(3)
     rows = [(rng.random(), 1 if rng.random() < 0.2 else 0) for _ in range(3000)]

@@ -4,15 +4,11 @@
 down-sampling), per group of rows, as a distributed job:
 
 1. group rows by (group, score) into positives `p` and negatives `n`;
-2. give each distinct score an order-preserving bucket;
-3. a per-(group, bucket) total table, prefix-summed over buckets, gives the
-   true-positive and false-positive counts of all higher buckets;
-4. a running sum inside each (group, bucket) completes the cumulative counts
-   `tp`, `fp` in descending score order.
+2. running sums over ranges of scores give the true-positive and false-positive
+   counts `tp`, `fp` in descending score order.
 
-No step funnels all scores through one task, and the bucket table is
-bounded by the bucket function (about 1,400 buckets per unit of log1p score
-range). ROC area is the trapezoid sum `sum(n * (tp - p/2)) / (P * N)`, taken
+The ranges are taken from the scores themselves, so no task gets them all even
+if they are crowded near zero. ROC area is the trapezoid sum `sum(n * (tp - p/2)) / (P * N)`, taken
 in exact decimals; PR area is `sum(p/P * (precision + previous)/2)`, where
 the curve starts at recall 0 with the first point's precision.
 
@@ -25,23 +21,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_LOG_UNIT = 1000
-_TOP = 2**62
-
-
-def score_bucket(score: Column) -> Column:
-    """A long that never decreases as `score` increases (NaN sorts last)."""
-    mag = F.floor(F.lit(_BUCKETS_PER_LOG_UNIT) * F.log1p(F.abs(score)))
-    finite = F.when(score >= 0, mag).otherwise(-mag).cast("long")
-    return (
-        F.when(F.isnan(score), F.lit(_TOP + 1))
-        .when(score == F.lit(float("inf")), F.lit(_TOP))
-        .when(score == F.lit(float("-inf")), F.lit(-_TOP))
-        .otherwise(finite)
-    )
+from txrisk.operators.ranges import running_sums
 
 
 def exact_auc(
@@ -61,27 +44,8 @@ def exact_auc(
         F.count_if(F.col(label) == 1).alias("p"),
         F.count_if(F.col(label) != 1).alias("n"),
     )
-    # Descending score order = ascending bucket of the negated order key.
-    by_score = by_score.withColumn("__b", -score_bucket(F.col("__s")))
-
-    totals = by_score.groupBy(*g, "__b").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))
-    earlier = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *g,
-        "__b",
-        F.coalesce(F.sum("bp").over(earlier), F.lit(0)).alias("tp0"),
-        F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("fp0"),
-    )
-    inside = Window.partitionBy(*g, "__b").orderBy(F.col("__s").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = by_score.join(offsets, on=[*g, "__b"], how="inner").select(
-        *g,
-        "p",
-        "n",
-        (F.col("tp0") + F.sum("p").over(inside)).alias("tp"),
-        (F.col("fp0") + F.sum("n").over(inside)).alias("fp"),
-    )
+    cum = running_sums(by_score, g, "__s", ["p", "n"], descending=True)
+    cum = cum.withColumnsRenamed({"p_upto": "tp", "n_upto": "fp"})
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     tp_prev = F.col("tp") - F.col("p")
     fp_prev = F.col("fp") - F.col("n")

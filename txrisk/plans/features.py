@@ -62,6 +62,19 @@ def row_features(df: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFram
     )
 
 
+def add_windows(payments: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Payments with event_time and the trailing-window features."""
+    rows = with_event_time(payments)
+    user = window_values(rows, "user_id", "event_time", user_stats(cfg))
+    merchant = window_values(rows, "merchant_id", "event_time", merchant_stats(cfg))
+    return attach_values(attach_values(rows, "user_id", "event_time", user), "merchant_id", "event_time", merchant)
+
+
+def add_profile_features(rows: DataFrame, profile: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows of `add_windows` with merchant statistics and the row features."""
+    return row_features(attach_merchant_profile(rows, profile), cfg)
+
+
 def build_features(
     payments: DataFrame,
     cfg: FeatureConfig = DEFAULT_CONFIG,
@@ -78,14 +91,8 @@ def build_features(
     windows, the profile and the rows themselves, each time with only the
     columns it needs."""
     base_cols = [c for c in payments.columns if c != "merchant_id"]
-    rows = with_event_time(payments)
-    user = window_values(rows, "user_id", "event_time", user_stats(cfg))
-    merchant = window_values(rows, "merchant_id", "event_time", merchant_stats(cfg))
-    df = attach_values(attach_values(rows, "user_id", "event_time", user), "merchant_id", "event_time", merchant)
-    prof = profile if profile is not None else merchant_profile(payments)
-    df = attach_merchant_profile(df, prof)
-    df = row_features(df, cfg)
-    return df.select("merchant_id", *base_cols, *DERIVED_COLUMNS)
+    profile = profile if profile is not None else merchant_profile(payments)
+    return add_profile_features(add_windows(payments, cfg), profile, cfg).select("merchant_id", *base_cols, *DERIVED_COLUMNS)
 
 
 def holdout_profile(payments: DataFrame, cutoff: int = HOLDOUT_CUTOFF) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import metrics, models, scaling
+from txrisk.operators import metrics, models, prepare, scaling
+from txrisk.plans.features import HOLDOUT_CUTOFF, build_features, holdout_profile
 from txrisk.plans.preparation import export_statistics, filled_features, materialize
 from txrisk.plans.preparation import standardize_from_export_sql as _z_sql
 from txrisk.schema import FEATURES as _FEATURES
@@ -39,9 +40,12 @@ def payment_tree_scores(
     """transaction_id, label (the input is_fraud), fraud_probability, is_fraud
     (the decision): features filled, standardised with export `version`
     (zero std -> 0) and scored by the boosted trees of `version`."""
-    stats = export_statistics(spark, tables_dir, version)
-    trees = trees_of(spark, tables_dir, version)
     filled = features if features is not None else filled_features(read_table(spark, tables_dir, "payments"))
+    return tree_scores(filled, export_statistics(spark, tables_dir, version), trees_of(spark, tables_dir, version))
+
+
+def tree_scores(filled: DataFrame, stats: dict[str, tuple[float, float]], trees: models.TreeEnsemble) -> DataFrame:
+    """The columns of `payment_tree_scores` for filled feature rows."""
     z = filled.select(
         "transaction_id", F.col("is_fraud").alias("label"), *scaling.standardize_columns(stats, zero_std="zero")
     )
@@ -59,6 +63,20 @@ def score_payments_table(spark: SparkSession, tables_dir: str, version: int = 3,
     return spark.read.parquet(output)
 
 
+def score_payments_holdout_table(
+    spark: SparkSession, tables_dir: str, version: int = 3, cutoff: int = HOLDOUT_CUTOFF,
+    output: str | None = None, profile_output: str | None = None,
+) -> DataFrame:
+    """Score raw payments with merchant statistics of the payments before
+    `cutoff` only, so that no score depends on a later label. The profile used
+    is written next to the scores."""
+    payments = read_table(spark, tables_dir, "payments")
+    profile = materialize(spark, holdout_profile(payments, cutoff), "scoring-profile", profile_output)
+    features = prepare.fill_features(build_features(payments, profile=profile))
+    scored = payment_tree_scores(spark, tables_dir, version, features)
+    return materialize(spark, scored.select("transaction_id", "fraud_probability", "is_fraud"), "scored-payments", output)
+
+
 def predict_logistic_table(spark: SparkSession, tables_dir: str, version: int = 3) -> DataFrame:
     stats = export_statistics(spark, tables_dir, version)
     model = logistic_of(spark, tables_dir, version)
@@ -82,13 +100,19 @@ def pr_auc_by_amount_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return auc.select("pr_auc", "positives", "negatives")
 
 
-def roc_auc_binned_table(spark: SparkSession, tables_dir: str, version: int = 3) -> DataFrame:
+def _labelled_scores(spark: SparkSession, tables_dir: str, version: int) -> DataFrame:
+    """Scores of the labelled payments, written once for the passes over them."""
     scores = payment_tree_scores(spark, tables_dir, version).where(F.col("label").isNotNull())
+    return materialize(spark, scores.select("fraud_probability", "label"), "labelled-scores")
+
+
+def roc_auc_binned_table(spark: SparkSession, tables_dir: str, version: int = 3) -> DataFrame:
+    scores = _labelled_scores(spark, tables_dir, version)
     return metrics.binned_auc(spark, scores, "fraud_probability", "label", "roc_auc")
 
 
 def pr_auc_binned_table(spark: SparkSession, tables_dir: str, version: int = 3) -> DataFrame:
-    scores = payment_tree_scores(spark, tables_dir, version).where(F.col("label").isNotNull())
+    scores = _labelled_scores(spark, tables_dir, version)
     return metrics.binned_auc(spark, scores, "fraud_probability", "label", "pr_auc")
 
 
