@@ -10,6 +10,7 @@ from tests.support import assert_rows_match, data_dir, duckdb_rows, spark_rows
 from txrisk.plans import features, scoring
 from txrisk.plans.preparation import export_statistics
 from txrisk.schema import FEATURE_REQUESTS_SCHEMA, PAYMENTS_SCHEMA
+from txrisk.sources.tables import VersionedTable
 from txrisk.streaming import jobs
 
 
@@ -52,11 +53,28 @@ def test_ingest_stream_survives_restarts(spark, staged_payments, tmp_path):
 def test_profile_stream_survives_restarts(spark, staged_payments, tmp_path):
     out, ckpt = str(tmp_path / "profile"), str(tmp_path / "ckpt")
     _restarting(spark, lambda s, available_now: jobs.merchant_profile_stream(s, out, ckpt, available_now), staged_payments, PAYMENTS_SCHEMA)
-    got = spark_rows(spark.read.parquet(out))
+    got = spark_rows(VersionedTable(spark, out).read())
     _, want = duckdb_rows(features.MERCHANT_PROFILE_SQL, data_dir("odd"))
     assert_rows_match(got, want)
 
 
+def test_readers_find_a_complete_version(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError):
+        VersionedTable(spark, path).read()
+    first, table = VersionedTable(spark, path), VersionedTable(spark, path, keep=2)
+    first.write(spark.range(1), 0)
+    opened = table.read()
+    for version in (1, 2, 3, 3):
+        table.write(spark.range(version + 1), version)
+    # A version whose files are still being written has no mark yet.
+    half = tmp_path / "table" / "version-000000000009-unfinished"
+    half.mkdir()
+    assert table.read().count() == 4
+    assert opened.count() == 1 and half.exists()
+    assert len(os.listdir(path)) == 4
+
+
 def test_request_stream_equals_batch_scoring(spark, tmp_path):
     tables = data_dir("odd")
     folder = str(tmp_path / "requests")
