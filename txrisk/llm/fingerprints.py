@@ -130,8 +130,11 @@ def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keyed(labelled: DataFrame) -> DataFrame:
-    """All keys of (fingerprint, component)."""
-    return labelled.select("fingerprint", "component").mapInArrow(_key_rows, "key bigint, id bigint, component bigint")
+    """All keys of (fingerprint, component). One stored file of fingerprints makes
+    a great many keys, so the rows are first dealt out to all tasks."""
+    parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = labelled.select("fingerprint", "component").repartition(parts, "fingerprint")
+    return dealt.mapInArrow(_key_rows, "key bigint, id bigint, component bigint")
 
 
 def _alike(a: str, b: str) -> Column:
