@@ -30,13 +30,15 @@ def test_unseen_words_fall_back_to_shorter_grams(spark):
     rows = [("the thing then", "en")] * 5 + [("der dem den", "de")] * 5
     model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
     assert model.languages == ["de", "en"]
-    assert "the" in model.tables[0] and np.array_equal(model.word_score("the"), model.tables[0]["the"])
+    assert np.array_equal(model.word_score("the"), model.weights[model.rows[0]["the"]])
+    # Of 15 English words 5 are "the"; 6 different words are known in all.
+    assert model.word_score("the")[1] == pytest.approx(np.log(5.5 / (15 + 0.5 * 7)))
     assert np.argmax(model.word_score("thzz")) == 1  # " th" is known, no longer gram is
-    assert np.array_equal(model.word_score("中"), np.sum([model.tables[1][" "]] * 2, axis=0))
+    assert np.array_equal(model.word_score("中"), 2 * model.weights[model.rows[1][" "]])
 
 
 def test_languages_of_odd_rows(spark):
-    odd = [(1, None, "en"), (2, "", "en"), (3, "12 %%", "en"), (4, "the thing", None), (None, "the thing", "en")]
+    odd = [(1, None, "en"), (2, "", "en"), (3, "12 %% ½ ²", "en"), (4, "the thing", None), (None, "the thing", "en")]
     docs = spark.createDataFrame(odd + [(i, "the thing", "en") for i in range(10, 40)], "doc_id long, text string, lang string")
     kept = language.keep_known_languages(docs)
     assert kept.columns == docs.columns and kept.count() == 32

@@ -10,25 +10,28 @@ the language with the highest total.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.llm.staging import staged
 from txrisk.sources.tables import read_table
 
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters only: some number signs, such as fractions, count as word characters.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _SMOOTHING = 0.5
 
 
 def words(text: str) -> list[str]:
-    """Maximal runs of letters, in lower case."""
+    """Maximal runs of letters with their accents, in lower case."""
     return _WORD.findall(text.lower())
 
 
@@ -40,41 +43,58 @@ def grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language: `tables[0]` of words, `tables[n]` of n-grams."""
+    """Log frequencies: `rows[0]` maps words and `rows[n]` n-grams to a row of
+    `weights`, which has one column per language."""
 
     languages: list[str]
-    tables: list[dict[str, np.ndarray]]
+    rows: list[dict[str, int]]
+    weights: np.ndarray
 
     def word_score(self, word: str) -> np.ndarray:
-        known = self.tables[0].get(word)
+        known = self.rows[0].get(word)
         if known is not None:
-            return known
-        for n in range(len(self.tables) - 1, 0, -1):
-            table = self.tables[n]
+            return self.weights[known]
+        for n in range(len(self.rows) - 1, 0, -1):
+            table = self.rows[n]
             found = [table[g] for g in grams(word, n) if g in table]
             if found:
-                return np.sum(found, axis=0)
+                return self.weights[found].sum(axis=0)
         return np.zeros(len(self.languages))
 
 
-def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
-    """About `docs_per_language` rows of each language, chosen by text hash."""
-    sizes = labelled.groupBy("lang").count()
-    share = F.least(F.lit(1.0), F.lit(float(docs_per_language)) / F.col("count"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
-    return labelled.join(sizes, "lang").where(drawn).select("lang", "text")
+def _sample(labelled: DataFrame, sizes: dict[str, int], docs_per_language: int) -> DataFrame:
+    """(lang, text, copies): about `docs_per_language` rows of each language,
+    chosen by text hash; equal rows come as one."""
+    limits = {lang: min(1_000_000, -(-docs_per_language * 1_000_000 // n)) for lang, n in sizes.items()}
+    limit = F.create_map(*(F.lit(v) for pair in limits.items() for v in pair))[F.col("lang")]
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit).groupBy("lang", "text").agg(
+        F.count("*").alias("copies")
+    )
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts: Counter = Counter()
-        for lang, text in zip(batch["lang"], batch["text"]):
-            counts.update((lang, w) for w in words(text))
+        for lang, text, copies in zip(batch["lang"], batch["text"], batch["copies"]):
+            for word, n in Counter(words(text)).items():
+                counts[lang, word] += n * copies
         yield pd.DataFrame(
             {"lang": [k[0] for k in counts], "word": [k[1] for k in counts], "n": list(counts.values())}
         ).astype({"n": "int64"})
 
 
+def _with_grams(counted: DataFrame, max_gram: int) -> DataFrame:
+    """(size, key, lang, n): the words, as size 0, and their n-grams."""
+    marked = F.concat(F.lit(" "), "word", F.lit(" "))
+    parts = [counted.select(F.lit(0).alias("size"), F.col("word").alias("key"), "lang", "n")]
+    for size in range(1, max_gram + 1):
+        starts = F.sequence(F.lit(1), F.length(marked) - size + 1)
+        cut = F.transform(starts, lambda at, size=size: F.substring(marked, at, F.lit(size)))
+        long_enough = counted.where(F.length(marked) >= size)
+        parts.append(long_enough.select(F.lit(size).alias("size"), F.explode(cut).alias("key"), "lang", "n"))
+    return reduce(DataFrame.union, parts)
+
+
 def train_language_model(
     labelled: DataFrame, docs_per_language: int = 3000, min_count: int = 3, max_gram: int = 4
 ) -> LanguageModel:
@@ -82,43 +102,42 @@ def train_language_model(
 
     At most about `docs_per_language` texts of each language are read, which
     bounds the model; words seen fewer than `min_count` times count only
-    through their n-grams. No usable rows give a model without languages."""
+    through their n-grams. Spark counts, and the driver receives one row for
+    each word and n-gram kept. No usable rows give a model without languages."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return LanguageModel([], [{} for _ in range(max_gram + 1)], np.zeros((0, 0)))
+    spark = labelled.sparkSession
     counted = (
-        _sample(labelled, docs_per_language)
+        _sample(labelled, sizes, docs_per_language)
         .mapInPandas(_count_words, "lang string, word string, n long")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
     )
-    languages = sorted(counted["lang"].unique())
-    position = {lang: i for i, lang in enumerate(languages)}
-    rows: list[dict[str, np.ndarray]] = [{} for _ in range(max_gram + 1)]
-
-    def add(table: dict[str, np.ndarray], key: str, lang: int, n: int) -> None:
-        if key not in table:
-            table[key] = np.zeros(len(languages))
-        table[key][lang] += n
-
-    for lang, word, n in zip(counted["lang"], counted["word"], counted["n"]):
-        add(rows[0], word, position[lang], n)
-        for size in range(1, max_gram + 1):
-            for g in grams(word, size):
-                add(rows[size], g, position[lang], n)
-    tables = []
-    for i, table in enumerate(rows):
-        totals = np.sum(list(table.values()), axis=0) if table else np.zeros(len(languages))
-        kept = {k: v for k, v in table.items() if i > 0 or v.sum() >= min_count}
-        norm = np.log(totals + _SMOOTHING * (len(table) + 1))
-        tables.append({k: np.log(v + _SMOOTHING) - norm for k, v in kept.items()})
-    return LanguageModel(languages, tables)
+    per_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    names = [f"n{i}" for i in range(len(languages))]
+    table = staged(
+        spark, _with_grams(staged(spark, counted, "word-counts"), max_gram).groupBy("size", "key").agg(*per_language), "grams"
+    )
+    totals = {r["size"]: r for r in table.groupBy("size").agg(F.count("*").alias("keys"), *(F.sum(n).alias(n) for n in names)).collect()}
+    kept = table.where((F.col("size") > 0) | (sum(F.col(n) for n in names) >= min_count)).toArrow()
+    size = kept["size"].to_numpy()
+    weights = np.log(np.stack([kept[n].to_numpy() for n in names], axis=1) + _SMOOTHING)
+    for i, r in totals.items():
+        weights[size == i] -= np.log(np.array([r[n] for n in names]) + _SMOOTHING * (r["keys"] + 1))
+    rows: list[dict[str, int]] = [{} for _ in range(max_gram + 1)]
+    for at, (i, key) in enumerate(zip(size.tolist(), kept["key"].to_pylist())):
+        rows[i][key] = at
+    return LanguageModel(languages, rows, weights)
 
 
 def language_column(model: LanguageModel, text: str = "text", max_words: int = 500_000):
     """Column struct<lang, score>: the best language of the whole text and its
     posterior probability under equal priors. NULL, empty or letterless texts
     give `und` with score 0, as does a model without languages."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast((model.languages, model.tables))
+    shared = SparkSession.getActiveSession().sparkContext.broadcast((model.languages, model.rows, model.weights))
 
     @F.pandas_udf("struct<lang: string, score: double>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -158,7 +177,8 @@ def train_on_documents(docs: DataFrame) -> LanguageModel:
 
 
 def predicted_languages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted language of every document, with the held-out quarter marked."""
+    """Predicted language of every document, with the held-out quarter marked.
+    Repeated rows all come back; an empty table gives no rows."""
     docs = read_table(spark, tables_dir, "documents")
     found = language_column(train_on_documents(docs))
     return docs.select("doc_id", _is_held_out().alias("held_out"), found.alias("found")).select(

@@ -7,6 +7,7 @@ import re
 import sys
 import types
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain
 
 import numpy as np
 
@@ -45,8 +46,11 @@ class TextEncoder:
         self._words: dict[str, bytes] = {}
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(list(texts), add_special_tokens=False)
-        return [np.asarray(e.ids, dtype=ID_TYPE).tobytes() for e in found]
+        # The fast form skips character offsets, which nothing here needs.
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+        ends = list(accumulate(len(ids) * ID_TYPE.itemsize for ids in found))
+        joined = np.fromiter(chain.from_iterable(found), dtype=ID_TYPE).tobytes()
+        return [joined[a:b] for a, b in zip([0, *ends], ends)]
 
     @staticmethod
     def _chunks(text: str) -> list[str]:
@@ -65,8 +69,6 @@ class TextEncoder:
         """Add the ids of unseen words. A full stop or comma after a letter is
         always a token of its own, so such words are put together."""
         words = self._words
-        if len(words) + len(new) > self._max_words:
-            words.clear()
         ended = {w for w in new if w[-1:] in _ENDINGS and w[-2:-1].isalpha()}
         plain = list((new - ended | {w[:-1] for w in ended} | {"\0" + e for e in _ENDINGS}).difference(words))
         words.update(zip(plain, self._encode([self._spelled(w) for w in plain])))
@@ -78,8 +80,11 @@ class TextEncoder:
         ]
         used = set().union(*(c for c in split if c))
         new = used.difference(self._words)
+        if len(self._words) + len(new) > self._max_words:
+            # Frequent words are in nearly every group, so they stay.
+            self._words = {w: self._words[w] for w in used.difference(new)}
         if new:
-            self._learn(used if len(self._words) + len(new) > self._max_words else new)
+            self._learn(new)
         ids = self._words.__getitem__
         for text, chunks in zip(texts, split):
             yield self._encode([text])[0] if chunks is None else b"".join(map(ids, chunks))
