@@ -122,6 +122,18 @@ def test_prefixes_share_the_required_matches():
             assert len(np.intersect1d(pa, pb)) >= min(ka, kb)
 
 
+def test_similar_sets_pass_the_first_look():
+    rng = np.random.default_rng(6)
+    for _ in range(3000):
+        n = int(rng.integers(1, 60))
+        both = rng.choice(10_000, n, replace=False)
+        a, b = (np.unique(np.append(both, rng.choice(10_000, rng.integers(0, n // 4 + 1)))) for _ in range(2))
+        if near_duplicates.similar(a, b):
+            lengths, matches = near_duplicates.first_prefix(np.array([len(a), len(b)]))
+            shared = len(np.intersect1d(a[: lengths[0]], b[: lengths[1]]))
+            assert shared >= max(matches)
+
+
 # ---------------------------------------------------------- benchmark overlap
 
 

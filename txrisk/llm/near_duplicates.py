@@ -2,17 +2,21 @@
 adaptive multi-match prefixes.
 
 1. Documents with the same shingle set form a class; one text stands for it.
-2. A fixed-size sketch of shingle counts over all classes gives one global
-   order, rare shingles first.
-3. If two sets of which the larger has n shingles reach similarity t, they
-   share at least ceil(t n), so their first n - ceil(t n) + k shingles in that
-   order share at least k. Every class picks its own k: a longer prefix that
-   must match more often where the counts promise fewer candidates that way.
-4. Classes that share a prefix shingle are compared on their texts. Large
-   groups would give far too many pairs, so classes are first compared with
-   one member of each shingle's group, in rounds with changing members. Then
-   only pairs whose classes are still in different components are left, and
-   all of those with enough shared prefix shingles are compared.
+2. If two sets of which the larger has n shingles reach similarity t, they
+   share at least ceil(t n), so in any common order their first
+   n - ceil(t n) + k shingles share at least k. A first look takes hash order
+   and k = n / 10: classes that have fewer shingles there in common with any
+   others than their smallest possible partner's k are done.
+3. For the rest Spark counts every shingle exactly and orders rare ones first.
+   Every class picks its own k: a longer prefix that must match more often
+   where the counts promise fewer candidates that way.
+4. Classes that share prefix shingles are compared on their sets. Large groups
+   would give far too many pairs, so in each round a class is compared with one
+   partner only, the one with most shared shingles among one member of each
+   shingle's group. Then only pairs whose classes are still in different
+   components are left, and all of those with enough shared prefix shingles are
+   compared. Set sizes and the places of shared shingles rule out most pairs
+   before any set is read.
 
 Components are therefore those of the complete similarity graph.
 """
@@ -35,7 +39,6 @@ from txrisk.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-SKETCH_BITS = 20
 MAX_MATCHES = 4
 _MIX = np.random.default_rng(11).integers(1, 1 << 63, SHINGLE_WORDS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -71,7 +74,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILARITY_PERCENT) ->
 
 def prefix(tokens: np.ndarray, frequency: np.ndarray, percent: int = SIMILARITY_PERCENT) -> tuple[np.ndarray, int]:
     """The prefix of a set and how many of its shingles a partner must share.
-    `frequency` holds the estimated count of each shingle. Of 1 to `MAX_MATCHES`
+    `frequency` holds the number of classes with each shingle. Of 1 to `MAX_MATCHES`
     required matches the one with the fewest expected candidates is taken."""
     order = np.lexsort((tokens, frequency))
     needed = -(-percent * len(tokens) // 100)
@@ -92,80 +95,103 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "n_shingles", "set_id"])
 
 
-def _sketch_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, counts = _WordHashes(), np.zeros(1 << SKETCH_BITS, dtype=np.int64)
+def first_prefix(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For set sizes, how many of a set's first shingles in hash order to look
+    at, and how many of them others must have. A partner may be smaller, down
+    to the required overlap, and then promises fewer matches."""
+    overlap = -(-SIMILARITY_PERCENT * sizes // 100)
+    return sizes - overlap + -(-sizes // 10), -(-overlap // 10)
+
+
+def _first_look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = _WordHashes()
     for batch in batches:
-        sets = [shingle_set(t, hashes) for t in batch.column(0).to_pylist()]
+        sets = [shingle_set(t, hashes) for t in batch.column(1).to_pylist()]
         if sets:
-            slots = (np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-            counts += np.bincount(slots, minlength=len(counts))
-    if counts.any():
-        slices = np.split(counts, 64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(64), pa.int32()), pa.array([s.tobytes() for s in slices], pa.binary())], names=["slice", "counts"]
-        )
+            lengths, matches = first_prefix(np.array([len(s) for s in sets], dtype=np.int64))
+            # Sets are sorted by hash.
+            columns = [np.concatenate([s[:m] for s, m in zip(sets, lengths)]).view(np.int64)]
+            columns += [np.repeat(c, lengths) for c in (batch.column(0).to_numpy(zero_copy_only=False), matches)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "k"])
 
 
-def shingle_sketch(texts: DataFrame) -> np.ndarray:
-    """Shingle counts of all `texts` (text) in 2**SKETCH_BITS hashed slots, less
-    the usual load of a slot. Task results are added up in two rounds."""
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, dtype=np.int64) for c in rows["counts"])
-        return pd.DataFrame({"slice": [rows["slice"].iloc[0]], "counts": [total.tobytes()]})
-
-    schema = "slice int, counts binary"
-    parts = texts.select("text").mapInArrow(_sketch_parts, schema)
-    some = parts.groupBy("slice", F.spark_partition_id() % 100).applyInPandas(lambda _, rows: add(rows), schema)
-    slices = {r["slice"]: r["counts"] for r in some.groupBy("slice").applyInPandas(add, schema).collect()}
-    if not slices:
-        return np.ones(1 << SKETCH_BITS)
-    counts = np.frombuffer(b"".join(bytes(slices[i]) for i in range(64)), dtype=np.int64).astype(np.float64)
-    usual = np.median(counts)
-    # Slots within the noise of the usual load tell nothing about one shingle.
-    return np.where(counts <= usual + 4 * np.sqrt(usual) + 1, 1.0, counts - usual)
-
-
-def _prefix_rows(sketch: np.ndarray):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
-        for batch in batches:
-            ids, parts, sizes, matches = batch.column(0).to_numpy(zero_copy_only=False), [], [], []
-            for text in batch.column(1).to_pylist():
-                tokens = shingle_set(text, hashes)
-                chosen, k = prefix(tokens, sketch[(tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)])
-                parts.append(chosen)
-                sizes.append(len(tokens))
-                matches.append(k)
-            if parts:
-                lengths = [len(p) for p in parts]
-                columns = [np.concatenate(parts).view(np.int64)]
-                columns += [np.repeat(np.asarray(c, dtype=np.int64), lengths) for c in (ids, sizes, matches)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "n", "k"])
-
-    return rows
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = _WordHashes()
+    for batch in batches:
+        sets = [shingle_set(t, hashes).tobytes() for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "tokens"])
+
+
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(t, dtype=np.int64) for t in batch.column(1).to_pylist()]
+        if sets:
+            sizes = np.array([len(s) for s in sets])
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            columns = [np.concatenate(sets), np.repeat(ids, sizes), np.repeat(sizes, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "n"])
+
+
+def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Prefixes from (id, n, tokens, counts), where tokens are the shingles that
+    other classes have too. All others come first in the order."""
+    for batch in batches:
+        rows = []
+        for id_, n, tokens, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            alone = n - len(tokens)
+            frequency = np.concatenate([np.ones(alone), np.array(counts, dtype=np.float64)])
+            order = np.concatenate([np.zeros(alone, dtype=np.int64), np.array(tokens, dtype=np.int64)])
+            chosen, k = prefix(order, frequency)
+            place = np.arange(alone + 1, len(chosen) + 1)
+            rows.append((chosen[alone:], *(np.full(len(place), v, dtype=np.int64) for v in (id_, n, k)), place))
+        if rows:
+            columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*rows)]
+            yield pa.RecordBatch.from_arrays(columns, names=["token", "id", "n", "k", "place"])
+
+
+def _candidate_sets(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """(id, tokens) of the classes that pass the first look."""
+    first = staged(spark, texts.select("id", "text").mapInArrow(_first_look, "token bigint, id bigint, k bigint"), "first-look")
+    shared = first.groupBy("token").count().where("count > 1").select("token")
+    enough = first.join(shared, "token", "left_semi").groupBy("id", "k").count().where("count >= k").select("id")
+    chosen = small_side(staged(spark, enough, "candidates"), 2_000_000)
+    return staged(spark, texts.join(chosen, "id").select("id", "text").mapInArrow(_full_sets, "id bigint, tokens binary"), "sets")
+
+
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """(token, id, n, k, place) of the prefix shingles that several classes have."""
+    rows = sets.mapInArrow(_set_rows, "token bigint, id bigint, n bigint")
+    counts = rows.groupBy("token").count().where("count > 1")
+    # One list is as long as its own text at most.
+    shared = rows.join(counts, "token").groupBy("id", "n").agg(F.collect_list(F.struct("token", "count")).alias("shared"))
+    possible = shared.where(100 * F.size("shared") >= SIMILARITY_PERCENT * F.col("n"))
+    return possible.select("id", "n", "shared.token", "shared.count").mapInArrow(
+        _prefix_rows, "token bigint, id bigint, n bigint, k bigint, place bigint"
+    )
 
 
 @F.pandas_udf(BooleanType())
-def _texts_similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    # A text takes part in many pairs; its set is made once per batch.
-    hashes = _WordHashes()
-    sets = {text: shingle_set(text, hashes) for text in {*left, *right}}
-    return pd.Series([similar(sets[a], sets[b]) for a, b in zip(left, right)], dtype=bool)
+def _sets_similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    pairs = zip(left, right)
+    return pd.Series([similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs], dtype=bool)
 
 
-def _long_enough(a: str, b: str):
-    """Sets whose sizes differ too much cannot be similar."""
-    return 100 * F.least(a, b) >= SIMILARITY_PERCENT * F.greatest(a, b)
+def _possible(other: str):
+    """Whether two sets can be similar, given their sizes and the places of one
+    shared shingle: they share no more than lies before it in both and after it
+    in both."""
+    n, place, other_n, other_place = F.col("n"), F.col("place"), F.col(f"{other}n"), F.col(f"{other}place")
+    most = F.least(place, other_place) + F.least(n - place, other_n - other_place)
+    return (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (n + other_n)
 
 
-def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
-    """The pairs (src, dst) whose texts are similar."""
-    pairs = staged(spark, pairs.select("src", "dst").distinct(), f"{name}-pairs")
+def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """The pairs (src, dst) whose sets are similar."""
+    pairs = staged(spark, pairs.select("src", "dst"), f"{name}-pairs")
     targets = staged(spark, pairs.select(F.col("dst").alias("id")).distinct(), f"{name}-targets")
-    left = texts.select(F.col("id").alias("src"), F.col("text").alias("left")).join(small_side(pairs, 1_000_000), "src")
-    right = texts.join(small_side(targets, 4_000_000), "id").select(F.col("id").alias("dst"), F.col("text").alias("right"))
-    found = left.join(right, "dst").where(_texts_similar("left", "right")).select("src", "dst")
+    left = sets.select(F.col("id").alias("src"), F.col("tokens").alias("left")).join(small_side(pairs, 1_000_000), "src")
+    right = sets.join(small_side(targets, 2_000_000), "id").select(F.col("id").alias("dst"), F.col("tokens").alias("right"))
+    found = left.join(right, "dst").where(_sets_similar("left", "right")).select("src", "dst")
     return staged(spark, found, f"{name}-links")
 
 
@@ -185,34 +211,36 @@ def _open_pairs(rows: DataFrame) -> int:
 def similar_classes(spark: SparkSession, texts: DataFrame, pairs_per_row: int = 4) -> DataFrame:
     """(node, component) of the classes that have a similar partner, from
     `texts` (id, text), one text with at least one word per class. Rounds with
-    one member per group go on while each at least halves the open pairs and
-    more than `pairs_per_row` of them per prefix row are left; the last step
-    always compares every open pair."""
-    sketch = shingle_sketch(texts)
-    rows = texts.select("id", "text").mapInArrow(_prefix_rows(sketch), "token bigint, id bigint, n bigint, k bigint")
-    shared = rows.groupBy("token").count().where("count > 1").select("token")
-    prefixes = staged(spark, rows.join(staged(spark, shared, "shared-shingles"), "token"), "prefixes")
+    one partner per class go on while they find links and more than
+    `pairs_per_row` open pairs per prefix row are left; the last step always
+    compares every open pair."""
+    sets = _candidate_sets(spark, texts)
+    prefixes = staged(spark, _prefixes(sets), "prefixes")
     size = prefixes.count()
 
     links = spark.createDataFrame([], "src bigint, dst bigint")
     components = spark.createDataFrame([], "node bigint, component bigint")
     labelled = _labelled(prefixes, components)
-    seed, before, now = 0, float("inf"), _open_pairs(labelled)
-    while not seed or (now > pairs_per_row * size and 2 * now < before):
-        hub = F.min(F.struct(F.xxhash64("id", F.lit(seed)).alias("draw"), "id", "n", "component")).alias("hub")
+    seed = 0
+    while not seed or _open_pairs(labelled) > pairs_per_row * size:
+        hub = F.min(F.struct(F.xxhash64("component", F.lit(seed)).alias("draw"), "id", "n", "place", "component")).alias("hub")
+        partner = F.max(F.struct("shared", "dst")).alias("best")
         pairs = (
             labelled.join(labelled.groupBy("token").agg(hub), "token")
-            .where((F.col("component") != F.col("hub.component")) & _long_enough("n", "hub.n"))
-            .select(F.col("id").alias("src"), F.col("hub.id").alias("dst"))
+            .where((F.col("component") != F.col("hub.component")) & _possible("hub."))
+            .groupBy(F.col("id").alias("src"), F.col("hub.id").alias("dst"))
+            .agg(F.count("*").alias("shared"))
+            .groupBy("src")
+            .agg(partner)
+            .select("src", "best.dst")
         )
-        found = _verified(spark, pairs, texts, "group")
+        found = _verified(spark, pairs, sets, "group")
         seed += 1
         if not found.count():
             break
         links = links.union(found)
         components = staged(spark, connected_components(spark, links), "group-components")
         labelled = staged(spark, _labelled(prefixes, components), "labelled-prefixes")
-        before, now = now, _open_pairs(labelled)
 
     # Of each shingle's group, members outside its largest component meet all
     # members of other components.
@@ -226,20 +254,20 @@ def similar_classes(spark: SparkSession, texts: DataFrame, pairs_per_row: int =
     )
     mixed = staged(spark, labelled.join(largest, "token"), "mixed-shingles")
     few = mixed.where("component <> largest").select(
-        "token", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "k", "component"))
+        "token", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "k", "place", "component"))
     )
     pairs = (
         mixed.join(few, "token")
         .where(
             (F.col("component") != F.col("other_component"))
             & ((F.col("component") == F.col("largest")) | (F.col("id") < F.col("other_id")))
-            & _long_enough("n", "other_n")
+            & _possible("other_")
         )
         .groupBy(F.least("id", "other_id").alias("src"), F.greatest("id", "other_id").alias("dst"))
         .agg(F.count("*").alias("shared"), F.min(F.least("k", "other_k")).alias("needed"))
         .where("shared >= needed")
     )
-    found = _verified(spark, pairs, texts, "open")
+    found = _verified(spark, pairs, sets, "open")
     return connected_components(spark, links.union(found)) if found.count() else components
 
 
