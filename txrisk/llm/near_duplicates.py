@@ -211,9 +211,9 @@ def _open_pairs(rows: DataFrame) -> int:
 def similar_classes(spark: SparkSession, texts: DataFrame, pairs_per_row: int = 4) -> DataFrame:
     """(node, component) of the classes that have a similar partner, from
     `texts` (id, text), one text with at least one word per class. Rounds with
-    one partner per class go on while they find links and more than
-    `pairs_per_row` open pairs per prefix row are left; the last step always
-    compares every open pair."""
+    one partner per class go on while each at least halves the open pairs and
+    more than `pairs_per_row` of them per prefix row are left; the last step
+    always compares every open pair."""
     sets = _candidate_sets(spark, texts)
     prefixes = staged(spark, _prefixes(sets), "prefixes")
     size = prefixes.count()
@@ -221,8 +221,8 @@ def similar_classes(spark: SparkSession, texts: DataFrame, pairs_per_row: int =
     links = spark.createDataFrame([], "src bigint, dst bigint")
     components = spark.createDataFrame([], "node bigint, component bigint")
     labelled = _labelled(prefixes, components)
-    seed = 0
-    while not seed or _open_pairs(labelled) > pairs_per_row * size:
+    seed, before, now = 0, float("inf"), _open_pairs(labelled)
+    while not seed or (now > pairs_per_row * size and 2 * now < before):
         hub = F.min(F.struct(F.xxhash64("component", F.lit(seed)).alias("draw"), "id", "n", "place", "component")).alias("hub")
         partner = F.max(F.struct("shared", "dst")).alias("best")
         pairs = (
@@ -241,6 +241,7 @@ def similar_classes(spark: SparkSession, texts: DataFrame, pairs_per_row: int =
         links = links.union(found)
         components = staged(spark, connected_components(spark, links), "group-components")
         labelled = staged(spark, _labelled(prefixes, components), "labelled-prefixes")
+        before, now = now, _open_pairs(labelled)
 
     # Of each shingle's group, members outside its largest component meet all
     # members of other components.
