@@ -52,14 +52,67 @@ def test_article_without_its_surroundings():
         "<div class='ad box'>Buy</div><form>Mail</form><p>Three<section class=comments><p>Nice!</section></article>"
         "</main><aside>Side</aside><article class=comment>Me too</article><footer>&copy;</footer>"
     )
-    assert page_text.page_content(html, set()) == "Ti­tle One two Three"
-    assert page_text.page_content("a < b &lt; <b>c", set()) == "a < b < c"
+    assert [text for _, _, text in page_text.read_page(html)[1]] == ["Ti­tle", "One two", "Three"]
+    assert [text for _, _, text in page_text.read_page("a < b &lt; <b>c")[1]] == ["a < b < c"]
 
 
 def test_tree_matching_aligns_inserted_nodes():
-    a, b = (page_text.page_wrapper(page_text.parse_page(h)) for h in ("<p>x<div>y</div><ul></ul>", "<div>y</div><table></table><ul></ul>"))
-    merged = page_text.merge_wrappers(a, b)
-    assert [(c[0], c[2]) for c in merged[3]] == [("p", 1), ("div", 2), ("table", 1), ("ul", 2)]
+    shapes = [page_text.read_page(h)[0] for h in ("<p>x<div>y</div><ul></ul>", "<div>y</div><table></table><ul></ul>")]
+    a, b = (page_text.Tree(shape, [1] * 4) for shape in shapes)
+    assert page_text.align(a, b) == {0: 0, 2: 1, 3: 3}
+    assert page_text.merge(a, b) == ("0 html\n1 p\n1 div\n1 table\n1 ul", [2, 1, 2, 1, 2])
+
+
+def _largest_matching(a, b, x=0, y=0):
+    """Size of the largest matching, by trying every choice."""
+
+    def best(left, right):
+        if not left or not right:
+            return 0
+        pair = 0
+        if a.labels[left[0]] == b.labels[right[0]]:
+            pair = _largest_matching(a, b, left[0], right[0]) + best(left[1:], right[1:])
+        return max(pair, best(left[1:], right), best(left, right[1:]))
+
+    return 1 + best(a.children[x], b.children[y])
+
+
+def test_tree_matching_equals_brute_force():
+    rng = random.Random(5)
+
+    def tree():
+        depths = [0]
+        for _ in range(rng.randrange(12)):
+            depths.append(rng.randint(1, depths[-1] + 1))
+        return page_text.Tree("\n".join(f"{d} {rng.choice('abc') if d else 'html'}" for d in depths), [])
+
+    for _ in range(300):
+        a, b = tree(), tree()
+        found = page_text.align(a, b)
+        assert all(a.labels[x] == b.labels[y] for x, y in found.items())
+        assert all(found[a.parents[x]] == b.parents[y] for x, y in found.items() if x)
+        assert [found[x] for x in sorted(found)] == sorted(found.values())
+        same = [a.labels[i] for i in a.children[0]] == [b.labels[i] for i in b.children[0]]
+        assert same or len(found) <= _largest_matching(a, b)
+
+
+def _texts(spark, htmls):
+    rows = [(i, f"http://h.example/{i}", html) for i, html in enumerate(htmls)]
+    found = page_text.extract_page_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_one_text_is_template_in_one_slot_and_content_in_another(spark):
+    page = "<body><div>News</div><table><tr><td>{0}</table><div>{1}</div>"
+    got = _texts(spark, [page.format(i, "News" if i == 3 else f"Story {i}") for i in range(12)])
+    assert got == [f"{i} News" if i == 3 else f"{i} Story {i}" for i in range(12)]
+
+
+def test_long_menus_small_hosts_and_deep_pages(spark):
+    menu = "".join(f"<li>Entry {i}</li>" for i in range(2500))
+    assert _texts(spark, [f"<ul>{menu}</ul><p>Story {i}" for i in range(2)]) == ["Story 0", "Story 1"]
+    deep = "<div>" * 5000 + "{}" + "</div>" * 5000 + "<p>All rights"
+    assert _texts(spark, [deep.format("one"), deep.format("two")]) == ["one", "two"]
 
 
 RULES = [("org", "/", "allow"), ("bad.org", "/x", "block"), ("com", "/b", "block"), ("ok.com", "/b/ok", "allow")]
