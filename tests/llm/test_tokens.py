@@ -56,6 +56,20 @@ def test_grammar_round_trip_and_random_access(size, symbols):
         assert whole == packed.expansion_lengths.tolist()
 
 
+def test_grammar_ends_when_no_pair_is_frequent():
+    rng = np.random.default_rng(2)
+    text = rng.integers(0, 900, 5000)
+    for ids in (np.tile(text, 9), np.concatenate([rng.zipf(1.2, 9000) % 40, np.tile(text, 12), np.zeros(700, dtype=int)])):
+        packed = grammar.compress(ids, 1000)
+        assert np.array_equal(grammar.decode(packed), ids)
+        symbols = packed.sequence.tolist()
+        places = {}
+        for i, pair in enumerate(zip(symbols, symbols[1:])):
+            places.setdefault(pair, []).append(i)
+        assert max(map(len, places.values()), default=0) < 8
+    assert len(grammar.compress(np.tile(text, 9), 1000).sequence) < 20
+
+
 @pytest.mark.parametrize("shard_tokens", [3, 1_000_000])
 def test_token_dataset_round_trip(spark, scratch, shard_tokens):
     docs = spark.createDataFrame([(i, t, "x") for i, t in ROWS], "doc_id long, text string, part string")

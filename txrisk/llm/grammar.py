@@ -44,22 +44,20 @@ def _alternate(at: np.ndarray) -> np.ndarray:
     return at[(at - run_start) % 2 == 0]
 
 
-def compress(ids: np.ndarray, first_rule: int, max_passes: int = 6, min_count: int = 8) -> Grammar:
+def compress(ids: np.ndarray, first_rule: int, min_count: int = 8) -> Grammar:
     """Grammar of `ids` (all below `first_rule`). Each pass replaces every pair
     seen at least `min_count` times; it stops when no such pair is left."""
     symbols = np.asarray(ids, dtype=np.uint64)
     rules: list[np.ndarray] = []
     lengths = np.ones(0, dtype=np.uint64)
     next_rule = first_rule
-    for _ in range(max_passes):
-        if len(symbols) < 2:
-            break
-        keys = (symbols[:-1] << np.uint64(32)) | symbols[1:]
-        frequent = _frequent_pairs(keys, min_count)
+    places = np.arange(max(len(symbols) - 1, 0))
+    while len(places):
+        frequent = places[_frequent_pairs((symbols[places] << np.uint64(32)) | symbols[places + 1], min_count)]
         if not len(frequent):
             break
         at = _alternate(frequent)
-        used, rule = np.unique(keys[at], return_inverse=True)
+        used, rule = np.unique((symbols[at] << np.uint64(32)) | symbols[at + 1], return_inverse=True)
         pairs = np.stack([used >> np.uint64(32), used & np.uint64(0xFFFFFFFF)], axis=1)
         known = np.concatenate([np.ones(1, dtype=np.uint64), lengths])
         size = known[np.where(pairs >= first_rule, pairs - np.uint64(first_rule) + np.uint64(1), 0).astype(np.int64)]
@@ -68,6 +66,10 @@ def compress(ids: np.ndarray, first_rule: int, max_passes: int = 6, min_count: i
         symbols[at] = (rule + next_rule).astype(np.uint64)
         symbols = np.delete(symbols, at + 1)
         next_rule += len(used)
+        # Every frequent pair lost a symbol, so only pairs with a new symbol can be frequent now.
+        new = at - np.arange(len(at))
+        places = np.union1d(new - 1, new)
+        places = places[(places >= 0) & (places < len(symbols) - 1)]
     table = np.concatenate(rules) if rules else np.zeros((0, 2))
     return Grammar(first_rule, table.astype(np.uint32), lengths.astype(np.uint32), symbols.astype(np.uint32))
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.grammar import Grammar, compress, decode, symbol_ends
+from txrisk.llm.staging import small_side, staged
 from txrisk.llm.tokens import ID_TYPE, tokenizer_spec, worker_encoder
 from txrisk.sources.tables import read_table, scratch_path
 
@@ -131,7 +132,8 @@ def read_token_dataset(spark: SparkSession, path: str) -> DataFrame:
     n_tokens and ids (little-endian unsigned 32-bit)."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     # Shards of one part may lie in several files, so rows are matched by number.
-    placed = shards.join(_shard_starts(shards), ["part", "shard"])
+    starts = small_side(staged(spark, _shard_starts(shards), "shard-starts"))
+    placed = shards.join(starts, ["part", "shard"])
     return placed.mapInArrow(_decode_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
