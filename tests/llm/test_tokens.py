@@ -67,7 +67,7 @@ def test_grammar_ends_when_no_pair_is_frequent():
         for i, pair in enumerate(zip(symbols, symbols[1:])):
             places.setdefault(pair, []).append(i)
         assert max(map(len, places.values()), default=0) < 8
-    assert len(grammar.compress(np.tile(text, 9), 1000).sequence) < 20
+    assert grammar.compress(np.tile(text[:512], 64), 1000).expansion_lengths.max() >= 512
 
 
 @pytest.mark.parametrize("shard_tokens", [3, 1_000_000])
