@@ -143,3 +143,11 @@ def test_all_null_event_times_make_each_frame_the_whole_history(spark):
     assert all(r["tx_count_user_1h"] == per_user[r["user_id"]] for r in out)
     assert all(r["tx_count_merchant_1h"] == len(rows) for r in out)
     assert all(r["event_time"] is None for r in out)
+
+
+def test_windows_shuffle_the_rows_once_and_join_nothing(spark):
+    df = spark.createDataFrame([(1, 1, 10, 1.0)], "id long, k long, t long, v double")
+    out = trailing_window(df, "k", "t", [TrailingCount("c", 3600), TrailingMean("m", 86400, "v")])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Join" not in plan

@@ -10,17 +10,17 @@ Design
 A RANGE frame partitioned by key puts each key's whole history in one task and
 re-aggregates every frame, which is quadratic in a busy key. Instead:
 
-* rows are first summed per (key, second), partly before the shuffle, so a hot
-  key costs at most one row per second;
-* time is cut into buckets of W + 1 seconds. A frame then covers the end of one
-  bucket and the start of the next, and its total is a running sum from the
-  left plus a running sum from the right;
-* each second is therefore sent to its own bucket and to the one after it. A
-  task sees at most 2 (W + 1) rows of a (key, bucket), whatever the data volume.
-
-Sums only ever grow, nothing is subtracted: a huge amount leaves no trace in
-the means of later windows. Counts are longs and ordinary amounts exact
-decimals, so results do not depend on partitioning or row order.
+* time is cut into buckets at least as long as the longest window. A frame then
+  touches one bucket and the one before it;
+* each row is sent to its own bucket, with all its columns, and its key, second
+  and values once more to the next bucket if a frame there can reach it. Rows are
+  shuffled once and nothing has to be joined back;
+* counts and exact decimal sums of a frame are the difference of two running
+  sums. Amounts too large for a decimal are only ever added, from both ends of
+  the frame, so a huge amount leaves no trace in the means of later windows.
+
+A task holds one bucket of a key at a time; only rows without a time share one
+for each key. Results do not depend on partitioning or row order.
 """
 
 from __future__ import annotations
@@ -51,68 +51,63 @@ class TrailingMean:
     value: str
 
 
-# Key and second, each as (is NULL, value), so that NULLs group and join as usual.
-_SECOND = ("__kn", "__kv", "__tn", "__t")
-
-
-def _with_second(df: DataFrame, key: str, time: str) -> DataFrame:
-    return df.withColumns(
-        {
-            "__kn": F.col(key).isNull(),
-            "__kv": F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)),
-            "__tn": F.col(time).isNull(),
-            "__t": F.coalesce(F.col(time), F.lit(0).cast("long")),
-        }
-    )
-
-
-def _frame_totals(seconds: DataFrame, names: Sequence[str], width: Column) -> DataFrame:
-    """Sums of `names` over each second's frame, from one row per second and
-    window width (`__w`)."""
-    bucket = F.floor(F.col("__t") / (width + F.lit(1))).cast("long")
-    shifts = F.when(F.col("__tn"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
-    events = seconds.withColumn("__old", F.explode(shifts)).withColumn("__b", bucket + F.col("__old"))
-    group = Window.partitionBy("__w", "__kn", "__kv", "__tn", "__b")
-    so_far = group.orderBy("__t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    # An earlier second counts for all frames that start at or before it.
-    begin = F.when(F.col("__old") == 1, F.col("__t")).otherwise(F.col("__t") - width)
-    from_begin = group.orderBy(F.col("__begin").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn("__begin", begin)
-    own = [F.coalesce(F.sum(F.when(F.col("__old") == 0, F.col(n))).over(so_far), F.lit(0)).alias(f"{n}_own") for n in names]
-    old = [F.coalesce(F.sum(F.when(F.col("__old") == 1, F.col(n))).over(from_begin), F.lit(0)).alias(f"{n}_old") for n in names]
-    found = events.select("__w", "__old", *_SECOND, *own, *old).where(F.col("__old") == 0)
-    return found.select("__w", *_SECOND, *((F.col(f"{n}_own") + F.col(f"{n}_old")).alias(n) for n in names))
-
-
-def window_values(df: DataFrame, key: str, time: str, stats: Sequence[TrailingCount | TrailingMean]) -> DataFrame:
-    """One row per distinct key and second of `df` with every statistic."""
-    sums: dict[str, Column] = {}
-    for i, stat in enumerate(stats):
-        parts = {"c": F.lit(1)} if isinstance(stat, TrailingCount) else mean_parts(F.col(stat.value))
-        sums |= {f"__a{i}_{part}": F.sum(value) for part, value in parts.items()}
-    seconds = _with_second(df, key, time).groupBy(*_SECOND).agg(*(value.alias(n) for n, value in sums.items()))
-    widths = sorted({stat.seconds for stat in stats})
-    seconds = seconds.withColumn("__w", F.explode(F.array(*(F.lit(w).cast("long") for w in widths))))
-    totals = _frame_totals(seconds, list(sums), F.col("__w"))
-
-    values = []
-    for i, stat in enumerate(stats):
-        if isinstance(stat, TrailingCount):
-            value = F.col(f"__a{i}_c").cast("long")
-        else:
-            value = mean_from_parts(*(F.col(f"__a{i}_{part}") for part in MEAN_PARTS))
-        values.append(F.max(F.when(F.col("__w") == stat.seconds, value)).alias(stat.name))
-    return totals.groupBy(*_SECOND).agg(*values)
-
-
-def attach_values(df: DataFrame, key: str, time: str, values: DataFrame) -> DataFrame:
-    """Join a table of `window_values` to the rows of `df`, keeping every row once."""
-    return _with_second(df, key, time).join(values, list(_SECOND)).drop(*_SECOND)
+# Without means, buckets are this many times the longest window: few rows near
+# their ends are sent twice.
+_COUNT_BUCKETS = 6
+_SUBTRACTED = tuple(part for part in MEAN_PARTS if part != "large")
 
 
 def trailing_window(df: DataFrame, key: str, time: str, stats: Sequence[TrailingCount | TrailingMean]) -> DataFrame:
     """Append one column per statistic to `df`, keeping every row once.
 
-    `time` must be whole seconds (long); `key` may be NULL. The windows are
-    computed on key, time and values alone."""
-    return attach_values(df, key, time, window_values(df, key, time, stats))
+    `time` must be whole seconds (long); `key` may be NULL."""
+    means = [s for s in stats if isinstance(s, TrailingMean)]
+    longest = max(s.seconds for s in stats)
+    # The sums of large amounts need a bucket to be no longer than their window.
+    lengths = {s.seconds + 1 for s in means} or {(longest + 1) * _COUNT_BUCKETS}
+    if len(lengths) > 1 or max(lengths) <= longest:
+        for stat in stats:
+            df = trailing_window(df, key, time, [stat])
+        return df
+    length = lengths.pop()
+
+    t = F.col(time)
+    bucket = F.floor(t / F.lit(length)).cast("long")
+    reached = F.floor((t + F.lit(longest)) / F.lit(length)).cast("long")
+    needed = {key, time, *(s.value for s in means)}
+    rows = df.withColumn("__b", F.explode(F.when(t.isNull(), F.array(F.lit(None).cast("long"))).otherwise(F.sequence(bucket, reached))))
+    rows = rows.withColumn("__own", t.isNull() | (F.col("__b") == bucket))
+    rows = rows.select(
+        *(F.col(c) if c in needed else F.when(F.col("__own"), F.col(c)).alias(c) for c in df.columns), "__b", "__own"
+    )
+    # Sums are prepared after the shuffle, which carries plain values only.
+    rows = rows.repartition(key, "__b")
+    group = Window.partitionBy(key, "__b")
+    by_time = group.orderBy(F.col(time).asc())
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(value: Column, seconds: int) -> Column:
+        """Exact sum over the frame. Rows without a time have no earlier ones."""
+        before = F.sum(value).over(by_time.rangeBetween(Window.unboundedPreceding, -(seconds + 1)))
+        return F.sum(value).over(so_far) - F.when(t.isNull(), F.lit(0)).otherwise(F.coalesce(before, F.lit(0)))
+
+    found = {}
+    for i, stat in enumerate(stats):
+        if isinstance(stat, TrailingCount):
+            found[stat.name] = total(F.lit(1).cast("long"), stat.seconds)
+            continue
+        parts = mean_parts(F.col(stat.value))
+        found |= {f"__{i}_{part}": total(parts[part], stat.seconds) for part in _SUBTRACTED}
+        own = F.sum(F.when(F.col("__own"), parts["large"])).over(so_far)
+        # An earlier row counts for all frames that start at or before it.
+        begin = F.when(F.col("__own"), t - F.lit(stat.seconds)).otherwise(t)
+        from_begin = group.orderBy(begin.desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        old = F.sum(F.when(~F.col("__own"), parts["large"])).over(from_begin)
+        found[f"__{i}_large"] = F.coalesce(own, F.lit(0.0)) + F.coalesce(old, F.lit(0.0))
+    rows = rows.select(*df.columns, "__own", *(value.alias(name) for name, value in found.items())).where("__own")
+    values = [
+        F.col(s.name) if isinstance(s, TrailingCount)
+        else mean_from_parts(*(F.col(f"__{i}_{part}") for part in MEAN_PARTS)).alias(s.name)
+        for i, s in enumerate(stats)
+    ]
+    return rows.select(*df.columns, *values)

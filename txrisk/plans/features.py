@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.time import epoch_seconds_from_text
 from txrisk.operators import flags
 from txrisk.operators.profile import attach_merchant_profile, merchant_profile
-from txrisk.operators.trailing import TrailingCount, TrailingMean, attach_values, trailing_window, window_values
+from txrisk.operators.trailing import TrailingCount, TrailingMean, trailing_window
 from txrisk.schema import DEFAULT_CONFIG, DERIVED_COLUMNS, FeatureConfig
 from txrisk.sources.tables import read_table, scratch_path, write_parquet
 
@@ -65,9 +65,8 @@ def row_features(df: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFram
 def add_windows(payments: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Payments with event_time and the trailing-window features."""
     rows = with_event_time(payments)
-    user = window_values(rows, "user_id", "event_time", user_stats(cfg))
-    merchant = window_values(rows, "merchant_id", "event_time", merchant_stats(cfg))
-    return attach_values(attach_values(rows, "user_id", "event_time", user), "merchant_id", "event_time", merchant)
+    rows = trailing_window(rows, "user_id", "event_time", user_stats(cfg))
+    return trailing_window(rows, "merchant_id", "event_time", merchant_stats(cfg))
 
 
 def add_profile_features(rows: DataFrame, profile: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -87,9 +86,8 @@ def build_features(
     training rows only to score unlabelled or held-out rows without leakage.
     The result does not depend on input order or partitioning.
 
-    Payments are read four times at most: for the user windows, the merchant
-    windows, the profile and the rows themselves, each time with only the
-    columns it needs."""
+    Payments are read twice: for the profile and for the rows, which are shuffled
+    once by user and once by merchant."""
     base_cols = [c for c in payments.columns if c != "merchant_id"]
     profile = profile if profile is not None else merchant_profile(payments)
     return add_profile_features(add_windows(payments, cfg), profile, cfg).select("merchant_id", *base_cols, *DERIVED_COLUMNS)
@@ -162,7 +160,7 @@ def feature_report_table(spark: SparkSession, tables_dir: str, n: int = 5) -> Da
     chosen = with_event_time(payments).orderBy("transaction_id").limit(n)
     users = F.broadcast(chosen.select(F.col("user_id").alias("chosen")).distinct())
     history = with_event_time(payments).join(users, F.col("user_id").eqNullSafe(F.col("chosen")), "left_semi")
-    rows = attach_values(chosen, "user_id", "event_time", window_values(history, "user_id", "event_time", user_stats()))
+    rows = trailing_window(history, "user_id", "event_time", user_stats())
     merchants = F.broadcast(chosen.select("merchant_id").distinct())
     profile = merchant_profile(payments.join(merchants, "merchant_id", "left_semi"))
     rows = attach_merchant_profile(rows, profile).withColumn("is_high_amount", flags.is_high_amount(F.col("amount")))
