@@ -151,3 +151,10 @@ def test_windows_shuffle_the_rows_once_and_join_nothing(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Join" not in plan
+
+
+def test_a_mean_keeps_few_running_sums(spark):
+    rows = spark.createDataFrame([(1, 10, 2.0)], "k long, t long, v double")
+    plan = trailing_window(rows, "k", "t", [TrailingMean("m", 60, "v")])._jdf.queryExecution().optimizedPlan().toString()
+    # Two for the number of values, two for their exact sum, two for huge and non-finite ones.
+    assert plan.count("windowspecdefinition(") == 6

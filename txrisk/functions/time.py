@@ -16,7 +16,7 @@ def epoch_seconds_from_text(text: Column) -> Column:
     Anything that is not exactly that form, or names an impossible date such as
     2025-09-31, gives NULL and never fails the job. The arithmetic does not use
     the session time zone."""
-    date = F.call_function("try_to_date", F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    date = F.substring(text, 1, 10).try_cast("date")
     seconds = (
         F.unix_date(date).cast("long") * F.lit(86400)
         + F.substring(text, 12, 2).cast("long") * F.lit(3600)

@@ -16,8 +16,9 @@ re-aggregates every frame, which is quadratic in a busy key. Instead:
   and values once more to the next bucket if a frame there can reach it. Rows are
   shuffled once and nothing has to be joined back;
 * counts and exact decimal sums of a frame are the difference of two running
-  sums. Amounts too large for a decimal are only ever added, from both ends of
-  the frame, so a huge amount leaves no trace in the means of later windows.
+  sums. Amounts that no decimal holds (huge ones, NaN and infinities) are only ever
+  added, from both ends of the frame, so they leave no trace in the means of later
+  windows.
 
 A task holds one bucket of a key at a time; only rows without a time share one
 for each key. Results do not depend on partitioning or row order.
@@ -31,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import MEAN_PARTS, mean_from_parts, mean_parts
+from txrisk.functions.numbers import DECIMAL_SUM_TYPE, LARGE_VALUE
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,6 @@ class TrailingMean:
 # Without means, buckets are this many times the longest window: few rows near
 # their ends are sent twice.
 _COUNT_BUCKETS = 6
-_SUBTRACTED = tuple(part for part in MEAN_PARTS if part != "large")
 
 
 def trailing_window(df: DataFrame, key: str, time: str, stats: Sequence[TrailingCount | TrailingMean]) -> DataFrame:
@@ -96,18 +96,22 @@ def trailing_window(df: DataFrame, key: str, time: str, stats: Sequence[Trailing
         if isinstance(stat, TrailingCount):
             found[stat.name] = total(F.lit(1).cast("long"), stat.seconds)
             continue
-        parts = mean_parts(F.col(stat.value))
-        found |= {f"__{i}_{part}": total(parts[part], stat.seconds) for part in _SUBTRACTED}
-        own = F.sum(F.when(F.col("__own"), parts["large"])).over(so_far)
+        value = F.col(stat.value).cast("double")
+        small = F.abs(value) < F.lit(LARGE_VALUE)
+        exact = F.coalesce(F.when(small, value).cast(DECIMAL_SUM_TYPE), F.lit(0).cast(DECIMAL_SUM_TYPE))
+        large = F.when(~small, value)
+        found[f"__{i}_n"] = total(value.isNotNull().cast("long"), stat.seconds)
+        found[f"__{i}_s"] = total(exact, stat.seconds)
+        own = F.sum(F.when(F.col("__own"), large)).over(so_far)
         # An earlier row counts for all frames that start at or before it.
         begin = F.when(F.col("__own"), t - F.lit(stat.seconds)).otherwise(t)
         from_begin = group.orderBy(begin.desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        old = F.sum(F.when(~F.col("__own"), parts["large"])).over(from_begin)
+        old = F.sum(F.when(~F.col("__own"), large)).over(from_begin)
         found[f"__{i}_large"] = F.coalesce(own, F.lit(0.0)) + F.coalesce(old, F.lit(0.0))
     rows = rows.select(*df.columns, "__own", *(value.alias(name) for name, value in found.items())).where("__own")
     values = [
         F.col(s.name) if isinstance(s, TrailingCount)
-        else mean_from_parts(*(F.col(f"__{i}_{part}") for part in MEAN_PARTS)).alias(s.name)
+        else F.when(F.col(f"__{i}_n") > 0, (F.col(f"__{i}_s").cast("double") + F.col(f"__{i}_large")) / F.col(f"__{i}_n")).alias(s.name)
         for i, s in enumerate(stats)
     ]
     return rows.select(*df.columns, *values)
