@@ -110,3 +110,17 @@ def test_compare_versions_covers_every_version_and_kind(spark):
     labelled = spark.read.parquet(f"{data_dir('sf0.001')}/payments.parquet").where("is_fraud is not null").count()
     assert all(r["positives"] + r["negatives"] == labelled for r in out)
     assert all(0.0 <= r["roc_auc"] <= 1.0 and 0.0 <= r["pr_auc"] <= 1.0 for r in out)
+
+
+def test_tree_scoring_jobs_keep_methods_small_enough_to_be_compiled(spark, monkeypatch):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before, write, limits = spark.conf.get(name), scoring.write_parquet, []
+
+    def recording(rows, path):
+        limits.append(int(spark.conf.get(name)))
+        write(rows, path)
+
+    monkeypatch.setattr(scoring, "write_parquet", recording)
+    assert scoring.score_payments_table(spark, data_dir("sf0.001")).count() > 0
+    assert limits == [8000]
+    assert spark.conf.get(name) == before
