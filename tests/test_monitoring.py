@@ -82,3 +82,16 @@ def test_holdout_scores_ignore_later_labels(spark, payments, scratch):
     for name in ("scaler_exports", "tree_nodes"):
         spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     assert {tuple(r) for r in scoring.score_payments_holdout_table(spark, folder).collect()} == want
+
+
+def test_the_rows_of_a_week_are_sorted_once(spark, payments, monkeypatch):
+    pipeline, stored = monitoring.feature_pipeline, []
+
+    class Recording:
+        def fit(self, rows):
+            stored.append(rows.storageLevel.useDisk)
+            return pipeline().fit(rows)
+
+    monkeypatch.setattr(monitoring, "feature_pipeline", Recording)
+    assert monitoring.backtest(spark, payments, monitoring.WEEK_STARTS[:1]).first()["n_train"] > 0
+    assert stored == [True]
